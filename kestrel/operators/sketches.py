@@ -1,0 +1,48 @@
+"""Bounded-memory frequency sketches.
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``counters`` keys per task.  Each
+Arrow batch is counted, folded into the task's summary, and whenever the summary grows past
+``counters`` keys the (counters + 1)-th largest count is subtracted from every key and the
+non-positive keys are dropped.  A summary never overcounts a key and undercounts it by at
+most (rows seen) / (counters + 1).  Per-task summaries are then added up by key with a
+normal Spark aggregation; the sum keeps both properties, so every estimate lies in
+``[c - N / (counters + 1), c]`` for a key with exact count ``c`` among ``N`` rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _shrink(summary: pd.Series, counters: int) -> pd.Series:
+    if len(summary) <= counters:
+        return summary
+    threshold = summary.nlargest(counters + 1).iloc[-1]
+    reduced = summary - threshold
+    return reduced[reduced > 0]
+
+
+def _summarize(col: str, counters: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = pdf[col].value_counts(dropna=True)
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            summary = _shrink(summary, counters)
+        yield pd.DataFrame({col: summary.index.astype(object), "estimate": summary.values})
+    return run
+
+
+def heavy_hitters(df: DataFrame, col: str, k: int, counters: int = 4096) -> DataFrame:
+    """The ``k`` keys of ``col`` with the largest estimated counts, as ``(col, estimate)``.
+
+    NULL keys are ignored.  Ties in the estimate go to the smaller key.
+    """
+    partial = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
+        _summarize(col, counters), schema=f"{col} string, estimate long")
+    merged = partial.groupBy(col).agg(F.sum("estimate").alias("estimate"))
+    return merged.orderBy(F.col("estimate").desc(), F.col(col).asc()).limit(k)
