@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -33,16 +34,30 @@ def write_quoted_csv(df: DataFrame, path: str) -> None:
     """
     (df.write.option("quote", '"').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .option("nullValue", "").option("emptyValue", '""')
+       .option("nullValue", "")
        .csv(path, header=True))
 
 
+# Stands in for a quoted empty field while reading, so that it is not taken for NULL.
+_EMPTY_MARK = "\u0000"
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header CSV with a declared schema, ``"`` as quote and escape, multi-line records."""
-    return (spark.read.schema(schema)
-            .option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "").option("emptyValue", "")
-            .option("mode", "FAILFAST")
-            .csv(path))
+    """Read header CSV with a declared schema, ``"`` as quote and escape, multi-line records.
+
+    An empty field reads as NULL and a quoted empty field (``""``) as the empty string.
+    """
+    df = (spark.read.schema(schema)
+          .option("header", True).option("multiLine", True)
+          .option("quote", '"').option("escape", '"')
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .option("nullValue", "").option("emptyValue", _EMPTY_MARK)
+          .option("mode", "FAILFAST")
+          .csv(path))
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c).alias(f.name)
+        cols.append(c)
+    return df.select(*cols)
