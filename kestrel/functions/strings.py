@@ -16,12 +16,16 @@ _WS_CLASS = r"[ \t\n\x0B\f\r]"
 # One CSV field preceded by its separator.  Matched against ',' + line, so every match
 # consumes exactly one separator: a field that opens with a quote runs to the closing quote
 # (a doubled quote is an escaped quote) or, unclosed, to the end of the line; any other field
-# runs to the next comma, and a quote inside it is literal.
-_CSV_FIELD = r',("(?:[^"]|"")*(?:"|$)[^,]*|[^,]*)'
+# runs to the next comma, and a quote inside it is literal.  The quoted body is written as an
+# unrolled possessive loop so that a very long field (an unclosed quote can run over many
+# joined lines) is matched without deep regex recursion.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"|$)[^,]*+|[^,]*+)'
 
 # A finite decimal number: optional sign, digits with an optional fraction, optional
 # exponent.  Text such as 'nan', 'inf', '1_000', '$85' or '1d' does not match.
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+_DECIMAL_TRIMMED = (rf"^{_WS_CLASS}*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)"
+                    rf"{_WS_CLASS}*$")
 
 
 def _col(c: Column | str) -> Column:
@@ -57,8 +61,9 @@ def csv_unquote(field: Column | str) -> Column:
     An unclosed quote keeps everything after it; text after a closing quote is appended.
     """
     f = _col(field)
-    body = F.regexp_extract(f, r'^"((?:[^"]|"")*)("?)(.*)$', 1)
-    tail = F.regexp_extract(f, r'^"((?:[^"]|"")*)("?)(.*)$', 3)
+    pattern = r'(?s)^"([^"]*+(?:""[^"]*+)*+)("?)(.*)$'
+    body = F.regexp_extract(f, pattern, 1)
+    tail = F.regexp_extract(f, pattern, 3)
     unquoted = F.concat(F.regexp_replace(body, '""', '"'), tail)
     return F.when(f.startswith('"'), unquoted).otherwise(f)
 
@@ -79,7 +84,11 @@ def plain_field_at(line: Column | str, pos: int, sep: str = ",") -> Column:
 
 
 def parse_finite_double(text: Column | str) -> Column:
-    """The trimmed text as a double when it is a finite decimal number, else NULL."""
-    t = strip_ws(text)
-    value = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    """The text, trimmed, as a double when it is a finite decimal number, else NULL.
+
+    The text is read by a single regular expression (which also trims it), so an expensive
+    input expression is evaluated once.
+    """
+    digits = F.regexp_extract(_col(text), _DECIMAL_TRIMMED, 1)
+    value = digits.try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)

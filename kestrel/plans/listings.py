@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.strings import (csv_field_at, csv_fields, parse_finite_double,
-                                       plain_field_at, strip_ws)
+from kestrel.functions.strings import (csv_fields, csv_raw_fields, csv_unquote,
+                                       parse_finite_double, plain_field_at, strip_ws)
 from kestrel.operators import moments
 from kestrel.operators.ordered import prefix_aggregate
 from kestrel.session import new_work_dir
@@ -30,27 +30,44 @@ def listing_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "listing_lines", LISTING_LINES_SCHEMA)
 
 
-def line_price(value: Column | str = "value") -> Column:
-    """The price of one physical line: field 9 of the quote-aware split, finite or NULL."""
-    return parse_finite_double(csv_field_at(strip_ws(value), PRICE_FIELD))
+def with_fields(df: DataFrame, positions: dict[str, int], line: str = "value") -> DataFrame:
+    """Adds the quote-aware text of the given zero-based fields of each trimmed line.
+
+    The line is split once, in its own projection (Catalyst does not merge a projection
+    whose expensive result is used several times), and each field is unquoted from it.
+    """
+    split = df.withColumn("_raw_fields", csv_raw_fields(strip_ws(line)))
+    for name, pos in positions.items():
+        split = split.withColumn(name, csv_unquote(F.get(F.col("_raw_fields"), F.lit(pos))))
+    return split.drop("_raw_fields")
+
+
+def with_price(df: DataFrame, line: str = "value") -> DataFrame:
+    """Adds ``price``: field 9 as a finite decimal number, else NULL."""
+    with_field = with_fields(df, {"_price_text": PRICE_FIELD}, line)
+    return with_field.withColumn("price", parse_finite_double("_price_text")).drop("_price_text")
 
 
 def prices(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep`` columns and ``price`` for every line that yields a price."""
-    return (df.select(*keep, line_price().alias("price"))
-              .where(F.col("price").isNotNull()))
+    """``keep`` columns and ``price`` (NULL when the line yields none) for every line.
+
+    Aggregates skip the NULL prices by themselves; no filter is placed in front of them,
+    because Catalyst would push it below the split and evaluate the split twice.
+    """
+    return with_price(df.select(*keep, "value")).select(*keep, "price")
 
 
 def listing_price_values(spark: SparkSession, table_dir: str) -> DataFrame:
     """The parsed price of every line that yields one, keyed by line."""
-    return prices(listing_lines(spark, table_dir), keep=("line_id",))
+    p = prices(listing_lines(spark, table_dir), keep=("line_id",))
+    return p.where(F.col("price").isNotNull())
 
 
 def listing_field_nine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Raw text of zero-based field 9 of every line with at least ten fields."""
-    df = listing_lines(spark, table_dir)
-    field = csv_field_at(strip_ws("value"), PRICE_FIELD)
-    return df.select("line_id", field.alias("field")).where(F.col("field").isNotNull())
+    df = listing_lines(spark, table_dir).select("line_id", "value")
+    fields = with_fields(df, {"field": PRICE_FIELD})
+    return fields.select("line_id", "field").where(F.col("field").isNotNull())
 
 
 def listing_price_mean(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -73,15 +90,15 @@ def listing_price_mean_plain_split(spark: SparkSession, table_dir: str) -> DataF
     value; comparing with :func:`listing_price_mean` measures that shift.
     """
     df = listing_lines(spark, table_dir)
-    p = (df.select(parse_finite_double(plain_field_at(strip_ws("value"), PRICE_FIELD)).alias("price"))
-           .where(F.col("price").isNotNull()))
+    pieces = df.select(plain_field_at(strip_ws("value"), PRICE_FIELD).alias("piece"))
+    p = pieces.select(parse_finite_double("piece").alias("price"))
     return p.agg(F.count("price").alias("n"), F.avg("price").alias("mean"),
                  F.var_samp("price").alias("var_samp"))
 
 
 def file_moments(df: DataFrame) -> DataFrame:
     """``(file_name, n, mean, m2)`` per export file, files without a price included."""
-    per_line = df.select("file_name", line_price().alias("price"))
+    per_line = with_price(df.select("file_name", "value")).select("file_name", "price")
     return moments.partial_moments(per_line, "price", ["file_name"])
 
 
@@ -104,13 +121,13 @@ def listing_price_merged_moments(spark: SparkSession, table_dir: str) -> DataFra
 
 def listing_price_moments_by_room_type(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count, mean and sample variance of the price per room type (field 8, trimmed)."""
-    df = listing_lines(spark, table_dir)
-    line = strip_ws("value")
-    p = (df.select(strip_ws(csv_field_at(line, ROOM_TYPE_FIELD)).alias("room_type"),
-                   parse_finite_double(csv_field_at(line, PRICE_FIELD)).alias("price"))
-           .where(F.col("price").isNotNull()))
-    return p.groupBy("room_type").agg(F.count("price").alias("n"), F.avg("price").alias("mean"),
-                                      F.var_samp("price").alias("var_samp"))
+    df = listing_lines(spark, table_dir).select("value")
+    fields = with_fields(df, {"_room": ROOM_TYPE_FIELD, "_price_text": PRICE_FIELD})
+    p = fields.select(strip_ws("_room").alias("room_type"),
+                      parse_finite_double("_price_text").alias("price"))
+    stats = p.groupBy("room_type").agg(F.count("price").alias("n"), F.avg("price").alias("mean"),
+                                       F.var_samp("price").alias("var_samp"))
+    return stats.where(F.col("n") > 0)
 
 
 def approx_listing_price_quantiles(spark: SparkSession, table_dir: str,
@@ -157,18 +174,24 @@ def rejoin_records(df: DataFrame) -> DataFrame:
     """Rejoin export lines into CSV records: ``(file_name, line_no, record)``.
 
     Within a file, in line order, a line whose record so far holds an odd number of double
-    quotes continues on the next line.  A line therefore starts a record exactly when the
-    quotes on all earlier lines of its file add up to an even number, so a distributed
-    running sum finds the starts and a running maximum tags each line with its record's
-    first line.
+    quotes continues on the next line.  With ``c`` the number of odd-quote lines before a
+    line (a distributed running sum), a line with even ``c`` starts a record, and a line with
+    odd ``c`` continues the record opened by the odd-quote line whose running count
+    (inclusive) equals its ``c``, which an equi-join on ``(file_name, c)`` finds.
     """
     quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
     lines = df.select("file_name", "line_no", "value", (quotes % 2).alias("_odd"))
-    lines = prefix_aggregate(lines, ["file_name"], ["line_no"], "_odd", "_parity")
-    lines = lines.withColumn(
-        "_start", F.when((F.col("_parity") - F.col("_odd")) % 2 == 0, F.col("line_no")))
-    lines = prefix_aggregate(lines, ["file_name"], ["line_no"], "_start", "_record_line", "max")
-    grouped = lines.groupBy("file_name", "_record_line").agg(
+    lines = prefix_aggregate(lines, ["file_name"], ["line_no"], "_odd", "_upto")
+    lines = lines.withColumn("_c", F.col("_upto") - F.col("_odd")).checkpoint(eager=True)
+    starts = lines.where(F.col("_c") % 2 == 0)
+    heads = starts.select("file_name", "line_no", "value", F.col("line_no").alias("_record_line"))
+    openers = starts.where(F.col("_odd") == 1).select(
+        "file_name", F.col("_upto").alias("_c"), F.col("line_no").alias("_record_line"))
+    continued = (lines.where(F.col("_c") % 2 == 1)
+                      .join(openers, ["file_name", "_c"])
+                      .select("file_name", "line_no", "value", "_record_line"))
+    tagged = heads.unionByName(continued)
+    grouped = tagged.groupBy("file_name", "_record_line").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("_parts"))
     return grouped.select(
         "file_name", F.col("_record_line").cast("int").alias("line_no"),
@@ -219,7 +242,8 @@ def listing_record_parse(spark: SparkSession, table_dir: str) -> DataFrame:
     The listings and the quarantine are written as Parquet tables into a new work folder;
     the listings are returned as read back.
     """
-    listings, quarantine = parse_records(rejoin_records(listing_lines(spark, table_dir)))
+    records = rejoin_records(listing_lines(spark, table_dir)).checkpoint(eager=True)
+    listings, quarantine = parse_records(records)
     base = new_work_dir(spark, "listing-records")
     listings.write.parquet(f"{base}/listings")
     quarantine.write.parquet(f"{base}/quarantine")
