@@ -128,9 +128,10 @@ def artist_tag_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 def max_scrobbles(spark: SparkSession, table_dir: str) -> DataFrame:
     """The highest play count and the number of rows carrying it."""
     df = artists(spark, table_dir).select(SCORE)
-    top = df.agg(F.max(SCORE).alias("max_scrobbles"))
-    hits = df.join(F.broadcast(top), df[SCORE] == top["max_scrobbles"], "right")
-    return hits.groupBy("max_scrobbles").agg(F.count(SCORE).alias("n_rows_at_max"))
+    top = df.agg(F.max(SCORE)).first()[0]
+    at_max = F.lit(top).cast("bigint")
+    return df.agg(at_max.alias("max_scrobbles"),
+                  F.count(F.when(F.col(SCORE) == at_max, 1)).alias("n_rows_at_max"))
 
 
 def tag_artist_mean_scrobbles(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -188,6 +189,21 @@ def approx_top_tags(spark: SparkSession, table_dir: str, k: int = 10,
     return heavy_hitters(occ, "tag", k, counters).withColumnRenamed("estimate", "est_cnt")
 
 
+def artist_country_disagreement(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Data-quality report: how often the catalogue and listening-service countries differ.
+
+    One row per (country_mb, country_lastfm) pair, as exact text, whose values differ
+    (NULL differs from any text, '' is text): the number of rows and of distinct catalogue
+    ids carrying it.
+    """
+    df = artists(spark, table_dir)
+    differ = ~F.col(COUNTRY).eqNullSafe(F.col("country_lastfm"))
+    pairs = df.where(differ).groupBy(COUNTRY, "country_lastfm", "mbid").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy(COUNTRY, "country_lastfm").agg(
+        F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_ids"))
+
+
 # DuckDB statements over the raw tables, stating the same results (test oracles).
 _TAG_OCC_SQL = """tag_occ AS (
     SELECT mbid, artist_mb, scrobbles_lastfm, country_mb, tag
@@ -283,3 +299,10 @@ SELECT CAST(row_number() OVER (ORDER BY scrobbles_lastfm DESC NULLS LAST, artist
             AS BIGINT) AS position, mbid, artist_mb, scrobbles_lastfm
 FROM artists
 """
+
+ARTIST_COUNTRY_DISAGREEMENT_SQL = """
+SELECT country_mb, country_lastfm, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT mbid) AS BIGINT) AS n_ids
+FROM artists WHERE country_mb IS DISTINCT FROM country_lastfm
+GROUP BY country_mb, country_lastfm
+"""

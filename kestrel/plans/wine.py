@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.ml.ols import ScaledLeastSquares, ScaledLeastSquaresModel, feature_moments
 from kestrel.session import new_work_dir
@@ -55,7 +56,7 @@ def wine_ols_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
     model.write().save(f"{base}/model")
     scored = model.transform(df).select(*ALL_COLUMNS, "prediction")
     scored.write.csv(f"{base}/predictions", header=True)
-    schema = WINE_SCHEMA.add("prediction", "double")
+    schema = T.StructType(WINE_SCHEMA.fields + [T.StructField("prediction", T.DoubleType())])
     return spark.read.csv(f"{base}/predictions", header=True, schema=schema)
 
 

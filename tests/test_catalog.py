@@ -21,6 +21,7 @@ ORACLES = [
     ("country_artist_scrobble_totals", catalog.COUNTRY_ARTIST_SCROBBLE_TOTALS_SQL),
     ("top_scrobbled_artists", catalog.TOP_SCROBBLED_ARTISTS_SQL),
     ("artists_by_scrobbles", catalog.ARTISTS_BY_SCROBBLES_SQL),
+    ("artist_country_disagreement", catalog.ARTIST_COUNTRY_DISAGREEMENT_SQL),
 ]
 
 

@@ -170,3 +170,11 @@ def test_unfitted_estimator_reload_keeps_settings(spark, tmp_path):
     a = again.fit(_toy(spark))
     b = est.fit(_toy(spark))
     assert a.coefficients == b.coefficients
+
+
+def test_predictions_leave_the_declared_schema_alone(spark, odd_dir):
+    from kestrel.sources.schemas import WINE_SCHEMA
+    before = len(WINE_SCHEMA.fields)
+    wine.wine_ols_predictions(spark, odd_dir)
+    assert len(WINE_SCHEMA.fields) == before
+    assert wine.wine_csv_roundtrip(spark, odd_dir).count() == wine.wine_samples(spark, odd_dir).count()
