@@ -58,9 +58,23 @@ def test_approx_top_tags_error_bounds(spark, odd_dir):
             assert tag in listed
 
 
-def test_top_per_group_keeps_partial_limit(spark, sf_dir):
-    plan = catalog.top_tag_leaders(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_top_tag_leaders_plan(spark, sf_dir):
+    plan = _plan(catalog.top_tag_leaders(spark, sf_dir))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+    # The ten tags are broadcast, and each task keeps only its best row per tag before the
+    # shuffle (a partial group limit), so a hot tag never reaches one task whole.
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_scans_are_pruned(spark, sf_dir):
+    plan = _plan(catalog.country_leaders(spark, sf_dir))
+    assert "ReadSchema: struct<artist_mb:string,country_mb:string,scrobbles_lastfm:bigint>" in plan or \
+        "struct<artist_mb:string,country_mb:string,scrobbles_lastfm:bigint>" in plan
 
 
 def test_tag_split_keeps_empty_pieces(spark):
