@@ -324,3 +324,6 @@ WITH t AS (SELECT regexp_replace(value, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', '
            FROM listing_lines)
 SELECT value, CAST(count(*) AS BIGINT) AS occurrences FROM t WHERE value <> ''
 GROUP BY value HAVING count(*) >= 2"""
+
+STREAMING_LISTING_PRICE_MOMENTS_SQL = f"""WITH {_PRICE_SQL}
+SELECT CAST(count(price) AS BIGINT) AS n, avg(price) AS mean, var_samp(price) AS var_samp FROM priced"""

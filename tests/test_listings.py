@@ -156,3 +156,20 @@ def test_record_parse_types_and_quarantine(spark, tmp_path):
     assert out[0].title == "Loft, near park" and out[0].price is None
     assert out[1].title == "Airy\nroom" and out[1].price == 120.0 and out[1].last_review is None
     assert str(out[0].last_review) == "2019-01-02"
+
+
+def test_lines_read_from_text_files_give_the_same_prices(spark, odd_dir, tmp_path):
+    from kestrel.sources.text_lines import read_lines
+    df = listings.listing_lines(spark, odd_dir)
+    rows = df.orderBy("file_name", "line_no").collect()
+    folder = tmp_path / "export"
+    folder.mkdir()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name, []).append(r.value)
+    for name, values in by_file.items():
+        (folder / name).write_text("\n".join(values) + "\n", encoding="utf-8")
+    lines = read_lines(spark, str(folder))
+    from_text = listings.prices(lines).agg(F.count("price"), F.sum("price")).first()
+    direct = listings.prices(df).agg(F.count("price"), F.sum("price")).first()
+    assert from_text[0] == direct[0] and math.isclose(from_text[1], direct[1], rel_tol=1e-12)
