@@ -250,6 +250,20 @@ def listing_record_parse(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/listings")
 
 
+def listing_host_price_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per host of the repaired listing records: listings, priced listings, mean and sample
+    variance of the nightly price.
+
+    Records are rejoined, parsed and deduplicated as in :func:`listing_record_parse`;
+    listings without a host id are grouped under NULL.
+    """
+    records = rejoin_records(listing_lines(spark, table_dir)).checkpoint(eager=True)
+    parsed, _ = parse_records(records)
+    return parsed.groupBy("host_id").agg(
+        F.count(F.lit(1)).alias("n_listings"), F.count("price").alias("n_priced"),
+        F.avg("price").alias("mean_price"), F.var_samp("price").alias("var_samp"))
+
+
 # DuckDB statements stating the same results (test oracles).
 _PRICE_SQL = r"""
 fields AS (

@@ -7,7 +7,7 @@ penalty.  The fit is in-sample: it is scored on its own training rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,6 +109,29 @@ def wine_csv_roundtrip(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_numeric_csv(spark, path, ALL_COLUMNS)
 
 
+def holdout_split(test_share: int = 5) -> Column:
+    """True for the held-out rows: one in ``test_share`` by a hash of all twelve values.
+
+    Identical rows hash alike, so repeated samples never straddle the split.
+    """
+    return F.pmod(F.xxhash64(*ALL_COLUMNS), F.lit(test_share)) == 0
+
+
+def wine_ols_holdout_mae(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Error of the least-squares fit on held-out rows next to its in-sample error.
+
+    The complete rows are split by a hash of their values (a fifth held out); the model is
+    fitted on the rest.  One row per split ('train', 'test'): n, mae and rmse.
+    """
+    df = complete_rows(wine_samples(spark, table_dir)).withColumn("_test", holdout_split())
+    model = fit_quality_model(df.where(~F.col("_test")))
+    scored = model.transform(df)
+    r = F.col(WINE_LABEL) - F.col("prediction")
+    split = F.when(F.col("_test"), "test").otherwise("train").alias("split")
+    return scored.groupBy(split).agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(r)).alias("mae"),
+                                     F.sqrt(F.avg(r * r)).alias("rmse"))
+
+
 _COLS = ", ".join(ALL_COLUMNS)
 _COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in ALL_COLUMNS)
 

@@ -173,3 +173,17 @@ def test_lines_read_from_text_files_give_the_same_prices(spark, odd_dir, tmp_pat
     from_text = listings.prices(lines).agg(F.count("price"), F.sum("price")).first()
     direct = listings.prices(df).agg(F.count("price"), F.sum("price")).first()
     assert from_text[0] == direct[0] and math.isclose(from_text[1], direct[1], rel_tol=1e-12)
+
+
+def test_host_summary_matches_parsed_records(spark, odd_dir):
+    parsed = listings.listing_record_parse(spark, odd_dir).collect()
+    hosts = {}
+    for r in parsed:
+        hosts.setdefault(r.host_id, []).append(r.price)
+    got = {r.host_id: r for r in listings.listing_host_price_summary(spark, odd_dir).collect()}
+    assert set(got) == set(hosts)
+    for h, prices_ in hosts.items():
+        vals = [p for p in prices_ if p is not None]
+        assert got[h].n_listings == len(prices_) and got[h].n_priced == len(vals)
+        if vals:
+            assert math.isclose(got[h].mean_price, sum(vals) / len(vals), rel_tol=1e-12)

@@ -178,3 +178,23 @@ def test_predictions_leave_the_declared_schema_alone(spark, odd_dir):
     wine.wine_ols_predictions(spark, odd_dir)
     assert len(WINE_SCHEMA.fields) == before
     assert wine.wine_csv_roundtrip(spark, odd_dir).count() == wine.wine_samples(spark, odd_dir).count()
+
+
+def test_holdout_mae_matches_numpy(spark, sf_dir):
+    rows = {r.split: r for r in wine.wine_ols_holdout_mae(spark, sf_dir).collect()}
+    df = wine.complete_rows(wine.wine_samples(spark, sf_dir)).withColumn("t", wine.holdout_split())
+    data = df.collect()
+    a = np.array([[r[c] for c in wine.ALL_COLUMNS] for r in data])
+    test = np.array([r.t for r in data])
+    x, y = a[:, :-1], a[:, -1]
+    design = np.column_stack([x, np.ones(len(x))])
+    beta = np.linalg.lstsq(design[~test], y[~test], rcond=None)[0]
+    err = y - design @ beta
+    assert rows["test"].n == test.sum() and rows["train"].n == (~test).sum()
+    assert math.isclose(rows["test"].mae, np.abs(err[test]).mean(), rel_tol=1e-7)
+    assert math.isclose(rows["train"].rmse, np.sqrt((err[~test] ** 2).mean()), rel_tol=1e-7)
+    # Identical rows land on the same side of the split.
+    sides = {}
+    for r, t in zip(data, test):
+        key = tuple(r[c] for c in wine.ALL_COLUMNS)
+        assert sides.setdefault(key, t) == t
