@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.strings import (csv_fields, csv_raw_fields, csv_unquote,
+from kestrel.functions.strings import (_CSV_FIELD, csv_fields, csv_raw_fields, csv_unquote,
                                        parse_finite_double, plain_field_at, strip_ws)
 from kestrel.operators import moments
-from kestrel.operators.ordered import prefix_aggregate
+from kestrel.operators.ordered import prefix_aggregate, prefix_aggregates
 from kestrel.session import new_work_dir
 from kestrel.sources.schemas import LISTING_FIELDS, LISTING_LINES_SCHEMA
 from kestrel.sources.tables import read_table
@@ -170,8 +170,9 @@ _LONG_FIELDS = {"id", "host_id"}
 _DOUBLE_FIELDS = {"latitude", "longitude", "reviews_per_month"}
 
 
-def rejoin_records(df: DataFrame) -> DataFrame:
-    """Rejoin export lines into CSV records: ``(file_name, line_no, record)``.
+def record_lines(df: DataFrame) -> DataFrame:
+    """Tag every export line with the first line of its CSV record: ``(file_name, line_no,
+    value, record_line, is_head)``.
 
     Within a file, in line order, a line whose record so far holds an odd number of double
     quotes continues on the next line.  With ``c`` the number of odd-quote lines before a
@@ -184,20 +185,107 @@ def rejoin_records(df: DataFrame) -> DataFrame:
     lines = prefix_aggregate(lines, ["file_name"], ["line_no"], "_odd", "_upto")
     lines = lines.withColumn("_c", F.col("_upto") - F.col("_odd")).checkpoint(eager=True)
     starts = lines.where(F.col("_c") % 2 == 0)
-    heads = starts.select("file_name", "line_no", "value", F.col("line_no").alias("_record_line"))
+    heads = starts.select("file_name", "line_no", "value", F.col("line_no").alias("record_line"),
+                          F.lit(True).alias("is_head"))
     openers = starts.where(F.col("_odd") == 1).select(
-        "file_name", F.col("_upto").alias("_c"), F.col("line_no").alias("_record_line"))
+        "file_name", F.col("_upto").alias("_c"), F.col("line_no").alias("record_line"))
     continued = (lines.where(F.col("_c") % 2 == 1)
                       .join(openers, ["file_name", "_c"])
-                      .select("file_name", "line_no", "value", "_record_line"))
-    tagged = heads.unionByName(continued)
-    grouped = tagged.groupBy("file_name", "_record_line").agg(
+                      .select("file_name", "line_no", "value", "record_line",
+                              F.lit(False).alias("is_head")))
+    return heads.unionByName(continued)
+
+
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """Join each record's lines with line breaks: ``(file_name, line_no, record)``."""
+    grouped = lines.groupBy("file_name", "record_line").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("_parts"))
     return grouped.select(
-        "file_name", F.col("_record_line").cast("int").alias("line_no"),
+        "file_name", F.col("record_line").cast("int").alias("line_no"),
         F.array_join(F.transform("_parts", lambda p: p["value"]), "\n").alias("record"))
 
 
+def rejoin_records(df: DataFrame) -> DataFrame:
+    """Rejoin export lines into CSV records: ``(file_name, line_no, record)``."""
+    return assemble_records(record_lines(df))
+
+
+# Field counting without assembling records.  At a line break the CSV reader is either
+# inside a quoted field (Q) or inside an unquoted field or the tail after a closing quote
+# (U); a record starts at a field start.  For each line and each entering state the line
+# adds a known number of field separators and leaves a known state, all read with regular
+# expressions on that line alone.
+_BODY = r'[^"]*+(?:""[^"]*+)*+'
+_OPEN_FIELD = rf'^"{_BODY}$'
+
+
+def _split_rest(rest: Column, empty_ends_in_q: Column) -> tuple[Column, Column]:
+    """Separators in ``rest`` (empty, or starting with a comma) and whether it ends inside a
+    quoted field; ``empty_ends_in_q`` is the state when ``rest`` is empty."""
+    fields = F.regexp_extract_all(rest, F.lit(_CSV_FIELD), 1)
+    n = F.when(rest == "", F.lit(0)).otherwise(F.size(fields))
+    ends_q = F.when(rest == "", empty_ends_in_q).otherwise(
+        F.element_at(fields, -1).rlike(_OPEN_FIELD))
+    return n, ends_q
+
+
+def line_transitions(df: DataFrame) -> DataFrame:
+    """Adds, for entering a line in Q, in U, or at a record start (trimmed on the left), the
+    separators the line adds (``_sep_q``, ``_sep_u``, ``_sep_s``) and whether it ends inside
+    a quoted field (``_end_q``, ``_end_u``, ``_end_s``)."""
+    v = F.col("value")
+    closed = F.regexp_extract(v, rf'^({_BODY}"[^,]*+)', 1)
+    rest_q = F.substring(v, F.length(closed) + 1, F.lit(1 << 30))
+    sep_q, end_q = _split_rest(rest_q, F.lit(False))
+    unquoted = F.regexp_extract(v, r"^([^,]*+)", 1)
+    rest_u = F.substring(v, F.length(unquoted) + 1, F.lit(1 << 30))
+    sep_u, end_u = _split_rest(rest_u, F.lit(False))
+    head = F.concat(F.lit(","), F.regexp_replace(v, r"^[ \t\n\x0B\f\r]+", ""))
+    sep_s, end_s = _split_rest(head, F.lit(False))
+    staged = df.withColumn("_closed", closed)
+    return staged.select(
+        "*",
+        F.when(F.col("_closed") == "", F.lit(0)).otherwise(sep_q).alias("_sep_q"),
+        F.when(F.col("_closed") == "", F.lit(True)).otherwise(end_q).alias("_end_q"),
+        sep_u.alias("_sep_u"), end_u.alias("_end_u"),
+        (sep_s - 1).alias("_sep_s"), end_s.alias("_end_s")).drop("_closed")
+
+
+def record_field_counts(lines: DataFrame) -> DataFrame:
+    """Fields of every record, counted line by line: ``(file_name, record_line, n_fields,
+    n_lines, blank, header)``; no record is assembled.
+
+    The state entering a line is that left by the previous line.  A line whose end state
+    does not depend on its entering state (and every record's first line) resets the state;
+    the others keep or swap it.  So the state entering a line is the end state of the last
+    reset before it, flipped once per swapping line since: a running maximum finds that
+    reset, a running sum counts the swaps, and a join fetches the reset's end state.
+    """
+    t = line_transitions(lines)
+    head = F.col("is_head")
+    const_end = F.when(head, F.col("_end_s")).when(
+        F.col("_end_q") == F.col("_end_u"), F.col("_end_q"))
+    t = t.withColumn("_const", const_end)
+    swap = (~head & ~F.col("_end_q") & F.col("_end_u")).cast("int")
+    t = t.withColumn("_swap", swap).withColumn(
+        "_reset_line", F.when(F.col("_const").isNotNull(), F.col("line_no")))
+    t = prefix_aggregates(t, ["file_name"], ["line_no"],
+                          [("_swap", "_swaps", "sum"), ("_reset_line", "_last_reset", "max", True)])
+    resets = t.where(F.col("_const").isNotNull()).select(
+        "file_name", F.col("line_no").alias("_last_reset"), F.col("_const").alias("_reset_end"),
+        F.col("_swaps").alias("_reset_swaps"))
+    t = t.join(resets, ["file_name", "_last_reset"], "left")
+    flips = (F.col("_swaps") - F.col("_swap") - F.col("_reset_swaps")) % 2 == 1
+    enters_q = F.col("_reset_end") != flips
+    sep = F.when(head, F.col("_sep_s")).when(enters_q, F.col("_sep_q")).otherwise(F.col("_sep_u"))
+    blank = head & (strip_ws("value") == "")
+    first = strip_ws(csv_unquote(F.get(csv_raw_fields(strip_ws("value")), F.lit(0))))
+    header = head & (first == "id")
+    return t.groupBy("file_name", "record_line").agg(
+        (F.sum(sep) + 1).alias("n_fields"), F.count(F.lit(1)).alias("n_lines"),
+        F.max(blank).alias("blank"), F.max(header).alias("header"))
+
+
 def _typed(name: str, text: Column) -> Column:
     v = F.when(text != "", text)
     if name == "price":
@@ -236,14 +324,37 @@ def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return first.select(*cols), quarantine
 
 
+def repair_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed listings and the quarantine from raw export lines.
+
+    Fields are counted per record without assembling it; only records with exactly 16
+    fields (the header's width) are assembled and parsed, so a record that an unclosed
+    quote runs to the end of its file is never built in one task.  The quarantine holds
+    every line of every malformed record: ``(file_name, line_no, part_line_no, text)``,
+    ``line_no`` being the record's first line.
+    """
+    lines = record_lines(df).checkpoint(eager=True)
+    counts = record_field_counts(lines).checkpoint(eager=True)
+    keys = ["file_name", "record_line"]
+    candidates = counts.where(F.col("n_fields") == len(LISTING_FIELDS)).select(*keys)
+    listings, rejected = parse_records(assemble_records(lines.join(candidates, keys, "left_semi")))
+    malformed = (counts.where((F.col("n_fields") != len(LISTING_FIELDS))
+                              & ~F.col("blank") & ~F.col("header"))
+                 .select(*keys)
+                 .unionByName(rejected.select("file_name", F.col("line_no").alias("record_line"))))
+    quarantine = lines.join(malformed, keys, "left_semi").select(
+        "file_name", F.col("record_line").cast("int").alias("line_no"),
+        F.col("line_no").alias("part_line_no"), F.col("value").alias("text"))
+    return listings, quarantine
+
+
 def listing_record_parse(spark: SparkSession, table_dir: str) -> DataFrame:
     """Typed listing records rebuilt from the raw lines; malformed records are quarantined.
 
     The listings and the quarantine are written as Parquet tables into a new work folder;
     the listings are returned as read back.
     """
-    records = rejoin_records(listing_lines(spark, table_dir)).checkpoint(eager=True)
-    listings, quarantine = parse_records(records)
+    listings, quarantine = repair_records(listing_lines(spark, table_dir))
     base = new_work_dir(spark, "listing-records")
     listings.write.parquet(f"{base}/listings")
     quarantine.write.parquet(f"{base}/quarantine")
@@ -257,8 +368,7 @@ def listing_host_price_summary(spark: SparkSession, table_dir: str) -> DataFrame
     Records are rejoined, parsed and deduplicated as in :func:`listing_record_parse`;
     listings without a host id are grouped under NULL.
     """
-    records = rejoin_records(listing_lines(spark, table_dir)).checkpoint(eager=True)
-    parsed, _ = parse_records(records)
+    parsed, _ = repair_records(listing_lines(spark, table_dir))
     return parsed.groupBy("host_id").agg(
         F.count(F.lit(1)).alias("n_listings"), F.count("price").alias("n_priced"),
         F.avg("price").alias("mean_price"), F.var_samp("price").alias("var_samp"))

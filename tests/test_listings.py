@@ -187,3 +187,32 @@ def test_host_summary_matches_parsed_records(spark, odd_dir):
         assert got[h].n_listings == len(prices_) and got[h].n_priced == len(vals)
         if vals:
             assert math.isclose(got[h].mean_price, sum(vals) / len(vals), rel_tol=1e-12)
+
+
+def test_field_counts_match_assembled_records(spark):
+    import random
+    rng = random.Random(7)
+    # Made-up export fragments mixing quoted line breaks, doubled and literal quotes.
+    pieces = ['a', '"b,c"', '"d', 'e"', '""', '"f""g"', 'h"i', ',', ',,', '"', ' ', '"x\\ny"', '']
+    rows, line_id = [], 0
+    for f in range(3):
+        for n in range(1, 120):
+            line_id += 1
+            text = ",".join(rng.choice(pieces) for _ in range(rng.randint(0, 6)))
+            rows.append((line_id, f"file{f}", n, text))
+    df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, value string")
+    lines = listings.record_lines(df.repartition(4))
+    counts = {(r.file_name, r.record_line): r.n_fields
+              for r in listings.record_field_counts(lines).collect()}
+    from kestrel.functions.strings import strip_ws
+    truth = {(r.file_name, r.line_no): r.n for r in listings.assemble_records(lines).select(
+        "file_name", "line_no", F.size(csv_fields(strip_ws("record"))).alias("n")).collect()}
+    assert counts == truth
+
+
+def test_quarantine_keeps_every_line_of_malformed_records(spark, odd_dir):
+    listings_, quarantine = listings.repair_records(listings.listing_lines(spark, odd_dir))
+    q = quarantine.collect()
+    assert all(r.part_line_no >= r.line_no for r in q)
+    parsed = {(r.file_name, r.line_no) for r in listings_.collect()}
+    assert not parsed & {(r.file_name, r.line_no) for r in q}
