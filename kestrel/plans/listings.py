@@ -183,7 +183,7 @@ def record_lines(df: DataFrame) -> DataFrame:
     quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
     lines = df.select("file_name", "line_no", "value", (quotes % 2).alias("_odd"))
     lines = prefix_aggregate(lines, ["file_name"], ["line_no"], "_odd", "_upto")
-    lines = lines.withColumn("_c", F.col("_upto") - F.col("_odd")).checkpoint(eager=True)
+    lines = lines.withColumn("_c", F.col("_upto") - F.col("_odd"))
     starts = lines.where(F.col("_c") % 2 == 0)
     heads = starts.select("file_name", "line_no", "value", F.col("line_no").alias("record_line"),
                           F.lit(True).alias("is_head"))
