@@ -46,6 +46,11 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), rf"^{_WS_CLASS}+|{_WS_CLASS}+$", "")
 
 
+def strip_ws_left(c: Column | str) -> Column:
+    """Remove leading white space (spaces, tabs, line breaks, carriage returns)."""
+    return F.regexp_replace(_col(c), rf"^{_WS_CLASS}+", "")
+
+
 def csv_raw_fields(line: Column | str) -> Column:
     """Split one CSV line at the commas outside double quotes, keeping the quotes.
 

@@ -19,7 +19,7 @@ from kestrel.operators.auc import rank_sum_auc
 from kestrel.session import new_work_dir
 from kestrel.sources.csv_io import read_typed_csv, write_quoted_csv
 from kestrel.sources.schemas import COMMENT_LABELS, COMMENTS_SCHEMA
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 TEXT = text.TEXT
@@ -117,9 +117,15 @@ def comments_csv_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/parquet")
 
 
-def complete_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Complete comments with ``tokens`` and stop-word-free ``filtered`` arrays."""
-    return text.tokenize(comments_clean(spark, table_dir))
+def complete_tokens(spark: SparkSession, table_dir: str, spread_out: bool = True) -> DataFrame:
+    """Complete comments with ``tokens`` and stop-word-free ``filtered`` arrays.
+
+    Tokenizing is CPU-heavy per row, so by default a scan with fewer partitions than cores
+    is spread first.  Iterative model fits, bound by per-step latency on small inputs, pass
+    ``spread_out=False``.
+    """
+    clean = comments_clean(spark, table_dir)
+    return text.tokenize(spread(clean) if spread_out else clean)
 
 
 def comment_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -190,7 +196,7 @@ def toxic_logistic_fit(spark: SparkSession, table_dir: str, num_features: int =
     The penalty applies to standardized coefficients (none on the intercept); coefficients
     are reported in original feature units, bucket -1 being the intercept.
     """
-    feats = tfidf_features(complete_tokens(spark, table_dir), num_features)
+    feats = tfidf_features(complete_tokens(spark, table_dir, spread_out=False), num_features)
     data = feats.select("features", F.col("toxic").cast("double").alias("label"))
     lr = LogisticRegression(regParam=reg_param, elasticNetParam=0.0, maxIter=100,
                             tol=1e-12, standardization=True, fitIntercept=True)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.strings import (_CSV_FIELD, csv_fields, csv_raw_fields, csv_unquote,
-                                       parse_finite_double, plain_field_at, strip_ws)
+                                       parse_finite_double, plain_field_at, strip_ws,
+                                       strip_ws_left)
 from kestrel.operators import moments
 from kestrel.operators.ordered import prefix_aggregate, prefix_aggregates
 from kestrel.session import new_work_dir
@@ -172,28 +173,8 @@ _DOUBLE_FIELDS = {"latitude", "longitude", "reviews_per_month"}
 
 def record_lines(df: DataFrame) -> DataFrame:
     """Tag every export line with the first line of its CSV record: ``(file_name, line_no,
-    value, record_line, is_head)``.
-
-    Within a file, in line order, a line whose record so far holds an odd number of double
-    quotes continues on the next line.  With ``c`` the number of odd-quote lines before a
-    line (a distributed running sum), a line with even ``c`` starts a record, and a line with
-    odd ``c`` continues the record opened by the odd-quote line whose running count
-    (inclusive) equals its ``c``, which an equi-join on ``(file_name, c)`` finds.
-    """
-    quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
-    lines = df.select("file_name", "line_no", "value", (quotes % 2).alias("_odd"))
-    lines = prefix_aggregate(lines, ["file_name"], ["line_no"], "_odd", "_upto")
-    lines = lines.withColumn("_c", F.col("_upto") - F.col("_odd"))
-    starts = lines.where(F.col("_c") % 2 == 0)
-    heads = starts.select("file_name", "line_no", "value", F.col("line_no").alias("record_line"),
-                          F.lit(True).alias("is_head"))
-    openers = starts.where(F.col("_odd") == 1).select(
-        "file_name", F.col("_upto").alias("_c"), F.col("line_no").alias("record_line"))
-    continued = (lines.where(F.col("_c") % 2 == 1)
-                      .join(openers, ["file_name", "_c"])
-                      .select("file_name", "line_no", "value", "record_line",
-                              F.lit(False).alias("is_head")))
-    return heads.unionByName(continued)
+    value, record_line, is_head)``; see :func:`tagged_lines`."""
+    return tagged_lines(df).select("file_name", "line_no", "value", "record_line", "is_head")
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
@@ -219,70 +200,98 @@ _BODY = r'[^"]*+(?:""[^"]*+)*+'
 _OPEN_FIELD = rf'^"{_BODY}$'
 
 
-def _split_rest(rest: Column, empty_ends_in_q: Column) -> tuple[Column, Column]:
-    """Separators in ``rest`` (empty, or starting with a comma) and whether it ends inside a
-    quoted field; ``empty_ends_in_q`` is the state when ``rest`` is empty."""
-    fields = F.regexp_extract_all(rest, F.lit(_CSV_FIELD), 1)
-    n = F.when(rest == "", F.lit(0)).otherwise(F.size(fields))
-    ends_q = F.when(rest == "", empty_ends_in_q).otherwise(
-        F.element_at(fields, -1).rlike(_OPEN_FIELD))
-    return n, ends_q
-
-
 def line_transitions(df: DataFrame) -> DataFrame:
     """Adds, for entering a line in Q, in U, or at a record start (trimmed on the left), the
     separators the line adds (``_sep_q``, ``_sep_u``, ``_sep_s``) and whether it ends inside
-    a quoted field (``_end_q``, ``_end_u``, ``_end_s``)."""
+    a quoted field (``_end_q``, ``_end_u``, ``_end_s``).
+
+    Each regular expression is evaluated once per line, in its own projection.
+    """
     v = F.col("value")
     closed = F.regexp_extract(v, rf'^({_BODY}"[^,]*+)', 1)
-    rest_q = F.substring(v, F.length(closed) + 1, F.lit(1 << 30))
-    sep_q, end_q = _split_rest(rest_q, F.lit(False))
     unquoted = F.regexp_extract(v, r"^([^,]*+)", 1)
-    rest_u = F.substring(v, F.length(unquoted) + 1, F.lit(1 << 30))
-    sep_u, end_u = _split_rest(rest_u, F.lit(False))
-    head = F.concat(F.lit(","), F.regexp_replace(v, r"^[ \t\n\x0B\f\r]+", ""))
-    sep_s, end_s = _split_rest(head, F.lit(False))
-    staged = df.withColumn("_closed", closed)
-    return staged.select(
+    staged = df.select("*", closed.alias("_closed"), unquoted.alias("_unq"))
+    rests = staged.select(
         "*",
-        F.when(F.col("_closed") == "", F.lit(0)).otherwise(sep_q).alias("_sep_q"),
-        F.when(F.col("_closed") == "", F.lit(True)).otherwise(end_q).alias("_end_q"),
-        sep_u.alias("_sep_u"), end_u.alias("_end_u"),
-        (sep_s - 1).alias("_sep_s"), end_s.alias("_end_s")).drop("_closed")
+        F.when(F.col("_closed") != "",
+               F.substring(v, F.length("_closed") + 1, F.lit(1 << 30))).alias("_rest_q"),
+        F.substring(v, F.length("_unq") + 1, F.lit(1 << 30)).alias("_rest_u"),
+        F.concat(F.lit(","), strip_ws_left(v)).alias("_rest_s"))
+    fields = rests.select("*", *[
+        F.when(F.col(f"_rest_{k}") != "",
+               F.regexp_extract_all(F.col(f"_rest_{k}"), F.lit(_CSV_FIELD), 1)).alias(f"_f_{k}")
+        for k in "qus"])
+    out = fields
+    for k in "qus":
+        f = F.col(f"_f_{k}")
+        out = out.withColumn(f"_sep_{k}", F.coalesce(F.size(f), F.lit(0)).cast("int")) \
+                 .withColumn(f"_end_{k}", F.coalesce(F.element_at(f, -1).rlike(_OPEN_FIELD),
+                                                     F.lit(False)))
+    # Entering inside quotes with no closing quote on the line: no separator, still inside.
+    no_close = F.col("_closed") == ""
+    out = out.withColumn("_sep_q", F.when(no_close, F.lit(0)).otherwise(F.col("_sep_q"))) \
+             .withColumn("_end_q", F.when(no_close, F.lit(True)).otherwise(F.col("_end_q"))) \
+             .withColumn("_sep_s", F.col("_sep_s") - 1)
+    return out.drop("_closed", "_unq", "_rest_q", "_rest_u", "_rest_s", "_f_q", "_f_u", "_f_s")
+
+
+def tagged_lines(df: DataFrame) -> DataFrame:
+    """Every export line with its record and the CSV field separators it adds:
+    ``(file_name, line_no, value, record_line, is_head, sep)``.  No record is assembled.
+
+    Records: within a file, in line order, a line whose record so far holds an odd number
+    of double quotes continues on the next line.  With ``c`` the number of odd-quote lines
+    before a line, a line with even ``c`` starts a record, and a line with odd ``c``
+    continues the record opened by the odd-quote line whose running count (inclusive)
+    equals its ``c``, found by an equi-join on ``(file_name, c)``.
+
+    Separators: the state entering a continuation line is the one left by the line before
+    it.  A record's first line, and any line whose end state does not depend on its
+    entering state, resets the state; the other lines keep or swap it.  So the state
+    entering a line is the end state of the last reset before it, flipped once per swapping
+    line since.  One distributed pass computes the quote count, the swap count and the last
+    reset line; a join fetches that reset's end state.
+    """
+    quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
+    t = line_transitions(df.select("file_name", "line_no", "value"))
+    t = t.select("*", (quotes % 2).alias("_odd"),
+                 F.when(F.col("_end_q") == F.col("_end_u"), F.col("line_no")).alias("_reset"),
+                 (~F.col("_end_q") & F.col("_end_u")).cast("int").alias("_swap"))
+    t = prefix_aggregates(t, ["file_name"], ["line_no"],
+                          [("_odd", "_upto", "sum"), ("_swap", "_swaps", "sum"),
+                           ("_reset", "_last_reset", "max", True)])
+    t = t.withColumn("_c", F.col("_upto") - F.col("_odd")).checkpoint(eager=True)
+    starts = t.where(F.col("_c") % 2 == 0)
+    heads = starts.select("file_name", "line_no", "value",
+                          F.col("line_no").alias("record_line"), F.lit(True).alias("is_head"),
+                          F.col("_sep_s").alias("sep"))
+    openers = starts.where(F.col("_odd") == 1).select(
+        "file_name", F.col("_upto").alias("_c"), F.col("line_no").alias("record_line"))
+    continued = t.where(F.col("_c") % 2 == 1).join(openers, ["file_name", "_c"])
+    reset_at = F.greatest(F.col("record_line"), F.col("_last_reset"))
+    continued = continued.withColumn("_at", reset_at)
+    fetch = t.select("file_name", F.col("line_no").alias("_at"), F.col("_end_s").alias("_at_end_s"),
+                     F.col("_end_q").alias("_at_end_q"), F.col("_swaps").alias("_at_swaps"))
+    continued = continued.join(fetch, ["file_name", "_at"], "left")
+    reset_end = F.when(F.col("_at") == F.col("record_line"), F.col("_at_end_s")).otherwise(
+        F.col("_at_end_q"))
+    flips = (F.col("_swaps") - F.col("_swap") - F.col("_at_swaps")) % 2 == 1
+    enters_q = reset_end != flips
+    tail = continued.select("file_name", "line_no", "value", "record_line",
+                            F.lit(False).alias("is_head"),
+                            F.when(enters_q, F.col("_sep_q")).otherwise(F.col("_sep_u")).alias("sep"))
+    return heads.unionByName(tail)
 
 
 def record_field_counts(lines: DataFrame) -> DataFrame:
-    """Fields of every record, counted line by line: ``(file_name, record_line, n_fields,
-    n_lines, blank, header)``; no record is assembled.
-
-    The state entering a line is that left by the previous line.  A line whose end state
-    does not depend on its entering state (and every record's first line) resets the state;
-    the others keep or swap it.  So the state entering a line is the end state of the last
-    reset before it, flipped once per swapping line since: a running maximum finds that
-    reset, a running sum counts the swaps, and a join fetches the reset's end state.
-    """
-    t = line_transitions(lines)
+    """Fields of every record from :func:`tagged_lines` output: ``(file_name, record_line,
+    n_fields, n_lines, blank, header)``."""
     head = F.col("is_head")
-    const_end = F.when(head, F.col("_end_s")).when(
-        F.col("_end_q") == F.col("_end_u"), F.col("_end_q"))
-    t = t.withColumn("_const", const_end)
-    swap = (~head & ~F.col("_end_q") & F.col("_end_u")).cast("int")
-    t = t.withColumn("_swap", swap).withColumn(
-        "_reset_line", F.when(F.col("_const").isNotNull(), F.col("line_no")))
-    t = prefix_aggregates(t, ["file_name"], ["line_no"],
-                          [("_swap", "_swaps", "sum"), ("_reset_line", "_last_reset", "max", True)])
-    resets = t.where(F.col("_const").isNotNull()).select(
-        "file_name", F.col("line_no").alias("_last_reset"), F.col("_const").alias("_reset_end"),
-        F.col("_swaps").alias("_reset_swaps"))
-    t = t.join(resets, ["file_name", "_last_reset"], "left")
-    flips = (F.col("_swaps") - F.col("_swap") - F.col("_reset_swaps")) % 2 == 1
-    enters_q = F.col("_reset_end") != flips
-    sep = F.when(head, F.col("_sep_s")).when(enters_q, F.col("_sep_q")).otherwise(F.col("_sep_u"))
     blank = head & (strip_ws("value") == "")
     first = strip_ws(csv_unquote(F.get(csv_raw_fields(strip_ws("value")), F.lit(0))))
     header = head & (first == "id")
-    return t.groupBy("file_name", "record_line").agg(
-        (F.sum(sep) + 1).alias("n_fields"), F.count(F.lit(1)).alias("n_lines"),
+    return lines.groupBy("file_name", "record_line").agg(
+        (F.sum("sep") + 1).alias("n_fields"), F.count(F.lit(1)).alias("n_lines"),
         F.max(blank).alias("blank"), F.max(header).alias("header"))
 
 
@@ -333,7 +342,7 @@ def repair_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     every line of every malformed record: ``(file_name, line_no, part_line_no, text)``,
     ``line_no`` being the record's first line.
     """
-    lines = record_lines(df).checkpoint(eager=True)
+    lines = tagged_lines(df).checkpoint(eager=True)
     counts = record_field_counts(lines).checkpoint(eager=True)
     keys = ["file_name", "record_line"]
     candidates = counts.where(F.col("n_fields") == len(LISTING_FIELDS)).select(*keys)

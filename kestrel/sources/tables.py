@@ -24,3 +24,17 @@ def save_named_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as the named table ``name``, replacing any previous load, and scan it back."""
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster before CPU-heavy stages (regular expressions, tokenizing).
+
+    A table stored as a few large row groups scans into fewer partitions than there are
+    cores; it is then repartitioned round-robin to the default parallelism.  A scan that
+    already has enough partitions, as a large table of many files does, is left alone, so
+    no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -201,7 +201,7 @@ def test_field_counts_match_assembled_records(spark):
             text = ",".join(rng.choice(pieces) for _ in range(rng.randint(0, 6)))
             rows.append((line_id, f"file{f}", n, text))
     df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, value string")
-    lines = listings.record_lines(df.repartition(4))
+    lines = listings.tagged_lines(df.repartition(4))
     counts = {(r.file_name, r.record_line): r.n_fields
               for r in listings.record_field_counts(lines).collect()}
     from kestrel.functions.strings import strip_ws
