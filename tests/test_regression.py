@@ -136,8 +136,8 @@ def test_descent_rejects_bad_columns(spark):
         model.transform(df.withColumn("prediction", F.lit(0.0)))
 
 
-def test_reference_model_points(spark):
-    # The reference's model test: weights (1.5, 0.3, -0.7), plus a non-zero bias here.
+def test_fixed_weight_model_points(spark):
+    # Weights (1.5, 0.3, -0.7) give 0.17 and -1.42 on these two points; a bias shifts both.
     model = GradientDescentRegressionModel(weights=[1.5, 0.3, -0.7], bias=0.25)
     df = spark.createDataFrame([([0.5, -0.3, 0.7],), ([-0.9, 0.0, 0.1],)], "a array<double>") \
         .select(array_to_vector("a").alias("features"))
