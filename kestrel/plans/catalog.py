@@ -189,6 +189,13 @@ def approx_top_tags(spark: SparkSession, table_dir: str, k: int = 10,
     return heavy_hitters(occ, "tag", k, counters).withColumnRenamed("estimate", "est_cnt")
 
 
+def lastfm_tag_frequencies(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Occurrence count of every non-empty tag in the listening service's tag lists
+    (``tags_lastfm``), counted like the catalogue's tags, to compare the two vocabularies."""
+    occ = ranking.tag_occurrences(artists(spark, table_dir), "tags_lastfm")
+    return ranking.count_by(occ, ["tag"])
+
+
 def artist_country_disagreement(spark: SparkSession, table_dir: str) -> DataFrame:
     """Data-quality report: how often the catalogue and listening-service countries differ.
 
@@ -306,3 +313,9 @@ SELECT country_mb, country_lastfm, CAST(count(*) AS BIGINT) AS n_rows,
 FROM artists WHERE country_mb IS DISTINCT FROM country_lastfm
 GROUP BY country_mb, country_lastfm
 """
+
+LASTFM_TAG_FREQUENCIES_SQL = """
+SELECT tag, CAST(count(*) AS BIGINT) AS cnt
+FROM (SELECT unnest(string_split(tags_lastfm, '; ')) AS tag FROM artists)
+WHERE tag <> '' GROUP BY tag
+"""

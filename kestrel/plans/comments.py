@@ -185,7 +185,8 @@ def comment_word2vec_vectors(spark: SparkSession, table_dir: str, vector_size: i
     """Skip-gram vectors trained on the complete comments, averaged per comment."""
     from pyspark.ml.functions import vector_to_array
     docs = complete_tokens(spark, table_dir)
-    model = text.word2vec(vector_size, window_size, seed=seed).fit(docs)
+    parts = max(1, docs.rdd.getNumPartitions())
+    model = text.word2vec(vector_size, window_size, seed=seed, num_partitions=parts).fit(docs)
     return model.transform(docs).select("id", vector_to_array("features").alias("vector"))
 
 

@@ -22,6 +22,7 @@ ORACLES = [
     ("top_scrobbled_artists", catalog.TOP_SCROBBLED_ARTISTS_SQL),
     ("artists_by_scrobbles", catalog.ARTISTS_BY_SCROBBLES_SQL),
     ("artist_country_disagreement", catalog.ARTIST_COUNTRY_DISAGREEMENT_SQL),
+    ("lastfm_tag_frequencies", catalog.LASTFM_TAG_FREQUENCIES_SQL),
 ]
 
 
