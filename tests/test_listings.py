@@ -216,3 +216,25 @@ def test_quarantine_keeps_every_line_of_malformed_records(spark, odd_dir):
     assert all(r.part_line_no >= r.line_no for r in q)
     parsed = {(r.file_name, r.line_no) for r in listings_.collect()}
     assert not parsed & {(r.file_name, r.line_no) for r in q}
+
+
+def test_price_outliers_lie_outside_a_band_of_bounded_rank_error(spark, odd_dir):
+    out = listings.listing_price_outliers(spark, odd_dir).collect()
+    df = listings.listing_lines(spark, odd_dir).select("line_id", "value")
+    fields = listings.with_fields(df, {"r": 8, "p": 9})
+    from kestrel.functions.strings import parse_finite_double, strip_ws
+    rows = fields.select("line_id", strip_ws("r").alias("room_type"),
+                         parse_finite_double("p").alias("price")).where(F.col("price").isNotNull()).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.room_type, []).append((r.line_id, r.price))
+    bands = {r.room_type: (r.p_low, r.p_high) for r in out}
+    flagged = {r.line_id for r in out}
+    for room, (lo, hi) in bands.items():
+        prices_ = sorted(p for _, p in groups[room])
+        n = len(prices_)
+        for q, v in ((0.01, lo), (0.99, hi)):
+            ranks = [i + 1 for i, p in enumerate(prices_) if p == v]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.0001 * n + 1
+        expected = {i for i, p in groups[room] if p < lo or p > hi}
+        assert expected == {i for i in flagged if i in {j for j, _ in groups[room]}}
