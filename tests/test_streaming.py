@@ -19,8 +19,7 @@ def _split_source(spark, df, folder, parts):
     ("tag_counts", "artists", catalog.artists, catalog.TAG_FREQUENCIES_SQL),
     ("label_counts", "comments", comments.comments, comments.LABEL_PREVALENCE_SQL),
     ("price_moments", "listing_lines", listings.listing_lines,
-     listings.LISTING_PRICE_VARIANCE_SQL.replace(", var_samp(price) AS var_samp,\n       var_pop(price) AS var_pop",
-                                                 ", var_samp(price) AS var_samp")),
+     listings.STREAMING_LISTING_PRICE_MOMENTS_SQL),
 ])
 def test_restart_midway_equals_batch(spark, odd_dir, tmp_path, job, table, reader, batch):
     files, staging = _split_source(spark, reader(spark, odd_dir), str(tmp_path), 5)
