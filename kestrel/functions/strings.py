@@ -19,7 +19,7 @@ _WS_CLASS = r"[ \t\n\x0B\f\r]"
 # runs to the next comma, and a quote inside it is literal.  The quoted body is written as an
 # unrolled possessive loop so that a very long field (an unclosed quote can run over many
 # joined lines) is matched without deep regex recursion.
-_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"|$)[^,]*+|[^,]*+)'
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+(?:"|$)[^,]*+|[^,]*+)'
 
 # A finite decimal number: optional sign, digits with an optional fraction, optional
 # exponent.  Text such as 'nan', 'inf', '1_000', '$85' or '1d' does not match.
@@ -57,7 +57,7 @@ def csv_raw_fields(line: Column | str) -> Column:
     Empty fields are kept, including a trailing one.  Use :func:`csv_unquote` on a field to
     get its text.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def csv_unquote(field: Column | str) -> Column:

@@ -12,17 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.strings import (_CSV_FIELD, csv_fields, csv_raw_fields, csv_unquote,
-                                       parse_finite_double, plain_field_at, strip_ws,
-                                       strip_ws_left)
+from kestrel.functions.strings import (
+    CSV_FIELD_PATTERN, csv_fields, csv_raw_fields, csv_unquote, parse_finite_double,
+    plain_field_at, strip_ws, strip_ws_left)
 from kestrel.operators import moments
+from kestrel.operators.csv_lines import (PRICE_FIELD, ROOM_TYPE_FIELD, prices, with_fields,
+                                         with_price)
 from kestrel.operators.ordered import prefix_aggregate, prefix_aggregates
 from kestrel.session import new_work_dir
 from kestrel.sources.schemas import LISTING_FIELDS, LISTING_LINES_SCHEMA
 from kestrel.sources.tables import read_table
 
-PRICE_FIELD = LISTING_FIELDS.index("price")
-ROOM_TYPE_FIELD = LISTING_FIELDS.index("room_type")
 HEADER_PREFIX = "id,title,"
 
 
@@ -31,33 +31,6 @@ def listing_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "listing_lines", LISTING_LINES_SCHEMA)
 
 
-def with_fields(df: DataFrame, positions: dict[str, int], line: str = "value") -> DataFrame:
-    """Adds the quote-aware text of the given zero-based fields of each trimmed line.
-
-    The line is split once, in its own projection (Catalyst does not merge a projection
-    whose expensive result is used several times), and each field is unquoted from it.
-    """
-    split = df.withColumn("_raw_fields", csv_raw_fields(strip_ws(line)))
-    for name, pos in positions.items():
-        split = split.withColumn(name, csv_unquote(F.get(F.col("_raw_fields"), F.lit(pos))))
-    return split.drop("_raw_fields")
-
-
-def with_price(df: DataFrame, line: str = "value") -> DataFrame:
-    """Adds ``price``: field 9 as a finite decimal number, else NULL."""
-    with_field = with_fields(df, {"_price_text": PRICE_FIELD}, line)
-    return with_field.withColumn("price", parse_finite_double("_price_text")).drop("_price_text")
-
-
-def prices(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep`` columns and ``price`` (NULL when the line yields none) for every line.
-
-    Aggregates skip the NULL prices by themselves; no filter is placed in front of them,
-    because Catalyst would push it below the split and evaluate the split twice.
-    """
-    return with_price(df.select(*keep, "value")).select(*keep, "price")
-
-
 def listing_price_values(spark: SparkSession, table_dir: str) -> DataFrame:
     """The parsed price of every line that yields one, keyed by line."""
     p = prices(listing_lines(spark, table_dir), keep=("line_id",))
@@ -243,7 +216,7 @@ def line_transitions(df: DataFrame) -> DataFrame:
         F.concat(F.lit(","), strip_ws_left(v)).alias("_rest_s"))
     fields = rests.select("*", *[
         F.when(F.col(f"_rest_{k}") != "",
-               F.regexp_extract_all(F.col(f"_rest_{k}"), F.lit(_CSV_FIELD), 1)).alias(f"_f_{k}")
+               F.regexp_extract_all(F.col(f"_rest_{k}"), F.lit(CSV_FIELD_PATTERN), 1)).alias(f"_f_{k}")
         for k in "qus"])
     out = fields
     for k in "qus":

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.operators.csv_lines import prices
 from kestrel.operators.ranking import tag_occurrences
 from kestrel.sources.schemas import ARTISTS_SCHEMA, COMMENT_LABELS, COMMENTS_SCHEMA, LISTING_LINES_SCHEMA
 
@@ -72,7 +73,6 @@ def tag_counts(stream: DataFrame) -> DataFrame:
 
 def price_moments(stream: DataFrame) -> DataFrame:
     """Running count, mean and sample variance of the listing price (one global group)."""
-    from kestrel.plans.listings import prices
     p = prices(stream)
     return p.agg(F.count("price").alias("n"), F.avg("price").alias("mean"),
                  F.var_samp("price").alias("var_samp"))
