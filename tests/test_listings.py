@@ -238,3 +238,18 @@ def test_price_outliers_lie_outside_a_band_of_bounded_rank_error(spark, odd_dir)
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.0001 * n + 1
         expected = {i for i, p in groups[room] if p < lo or p > hi}
         assert expected == {i for i in flagged if i in {j for j, _ in groups[room]}}
+
+
+def test_csv_split_matches_scan_on_random_lines(spark):
+    from hypothesis import given, settings, strategies as st
+
+    lines_ = st.lists(st.text(alphabet='a,"  ', max_size=30), min_size=1, max_size=60)
+
+    @settings(max_examples=5, deadline=None)
+    @given(lines_)
+    def check(batch):
+        df = spark.createDataFrame([(v,) for v in batch], "v string")
+        got = [r[0] for r in df.select(csv_fields("v")).collect()]
+        assert got == [split_fields(v) for v in batch]
+
+    check()
