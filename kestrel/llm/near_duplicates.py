@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.store import saved
+from kestrel.llm.words import lower, mix, span_hashes, spans, texts
 from kestrel.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -29,40 +30,10 @@ BANDS, BAND_PERMUTATIONS = 32, 3
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 500_000
 #: Shingles compared at once.
 _COLUMNS = 2048
-#: Words hashed at once, which bounds the memory that a long text takes.
-_SLICE_WORDS = 1 << 16
 
-_RANDOM = np.random.default_rng(20_111)
-_BYTE_VALUES = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
+_RANDOM = np.random.default_rng(20_112)
 _FACTORS = _RANDOM.integers(1, 1 << 63, (BANDS * BAND_PERMUTATIONS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RANDOM.integers(1, 1 << 63, (BANDS * BAND_PERMUTATIONS, 1), np.uint64)
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over all 64 output bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-class _Powers:
-    """Powers of the hash base and of its inverse, modulo 2**64, as far as needed so far."""
-
-    def __init__(self):
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) <= n:
-            for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-                steps = np.full(2 * n + 1, base, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.cumprod(steps, dtype=np.uint64))
-        return self.up, self.down
-
-
-_powers = _Powers()
 
 
 def shingle_hashes(text: np.ndarray, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -72,28 +43,15 @@ def shingle_hashes(text: np.ndarray, words: int = SHINGLE_WORDS) -> np.ndarray:
     and U+0009 to U+000D.  A text of fewer than ``words`` words is one shingle, one without
     words has none.
     """
-    text = np.where((text >= 65) & (text <= 90), text + 32, text).astype(np.uint8)
+    text = lower(text)
     blank = (text == 32) | ((text >= 9) & (text <= 13))
     text[blank] = 32
     text = text[~blank | ~np.concatenate(([True], blank[:-1]))]
-    breaks = np.flatnonzero(text == 32)
-    starts = np.concatenate(([0], breaks + 1))
-    ends = np.concatenate((breaks, [len(text)]))
-    if starts[-1] == len(text):
-        starts, ends = starts[:-1], ends[:-1]
+    starts, ends = spans(text != 32)
     if not len(starts):
         return np.empty(0, np.uint64)
     words = min(words, len(starts))
-    starts, ends = starts[:len(starts) - words + 1], ends[words - 1:]
-    found = []
-    for i in range(0, len(starts), _SLICE_WORDS):
-        first, last = starts[i:i + _SLICE_WORDS], ends[i:i + _SLICE_WORDS]
-        part = _BYTE_VALUES[text[first[0]:last[-1]]]
-        up, down = _powers.upto(len(part))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(part * up[:len(part)])))
-        first, last = first - first[0], last - first[0]
-        found.append(np.unique(_mix((sums[last] - sums[first]) * down[first])))
-    return found[0] if len(found) == 1 else np.unique(np.concatenate(found))
+    return np.unique(span_hashes(text, starts[:len(starts) - words + 1], ends[words - 1:]))
 
 
 def band_keys(hashes: np.ndarray) -> np.ndarray:
@@ -106,7 +64,7 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
         np.maximum(high, values.max(axis=1), out=high)
     keys = np.arange(BANDS, dtype=np.uint64)
     for entry in (*low.reshape(-1, BANDS), *high.reshape(-1, BANDS)):
-        keys = _mix(keys * np.uint64(_BASE) + entry)
+        keys = mix(keys ^ entry)
     return keys
 
 
@@ -114,19 +72,10 @@ def _set_id(hashes: np.ndarray) -> bytes:
     return hashlib.blake2b(hashes, digest_size=16).digest()
 
 
-def _texts(column: pa.Array) -> Iterator[np.ndarray | None]:
-    """The UTF-8 bytes of each string, without copying or decoding them."""
-    column = column.cast(pa.large_binary())
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:][:len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    for i in range(len(column)):
-        yield data[offsets[i]:offsets[i + 1]] if column[i].is_valid else data[:0]
-
-
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, sets, bands = [], [], []
-        for text in _texts(batch.column("text")):
+        for text in texts(batch.column("text")):
             hashes = shingle_hashes(text)
             sizes.append(len(hashes))
             sets.append(_set_id(hashes) if len(hashes) else None)
@@ -138,7 +87,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text in _texts(batch.column("text")):
+        for text in texts(batch.column("text")):
             hashes = shingle_hashes(text)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_id(hashes)], pa.binary()),
