@@ -51,7 +51,7 @@ def top_rows(postings: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int,
     else:
         to_beat = np.sort(partial[first] + added(terms[strong:], first))[-k]
 
-    essential = max(strong, int(np.searchsorted(-rest, -to_beat, side="right")))
+    essential = min(len(terms), max(strong, int(np.searchsorted(-rest, -to_beat, side="right"))))
     partial += added(terms[strong:essential])
     rows = np.flatnonzero((partial + rest[essential] >= to_beat) & (ids != own))
     partial = partial[rows]

@@ -73,9 +73,12 @@ def log_ratios(rows: DataFrame, good_ids: DataFrame) -> np.ndarray:
               .orderBy("bucket").toPandas())  # a row per bucket
     if not counts["good"].sum():
         return np.zeros(BUCKETS)
-    chance = (counts[["all", "good"]].to_numpy(float) + 1)
-    chance = np.log(chance / chance.sum(axis=0))
-    return chance[:, 1] - chance[:, 0]
+    # The good texts count as if one n-gram per bucket came from the other model on top, so that
+    # few of them don't set the two apart.
+    chance = np.maximum(counts["all"].to_numpy(float), 1)
+    chance /= chance.sum()
+    good = counts["good"].to_numpy(float) + BUCKETS * chance
+    return np.log(good / good.sum()) - np.log(chance)
 
 
 def _gumbel(id_col: Column, seed: int) -> Column:
