@@ -23,9 +23,8 @@ CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+(?:"|$)[^,]*+|[^,]*+)'
 
 # A finite decimal number: optional sign, digits with an optional fraction, optional
 # exponent.  Text such as 'nan', 'inf', '1_000', '$85' or '1d' does not match.
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _DECIMAL_TRIMMED = (rf"^{_WS_CLASS}*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)"
-                    rf"{_WS_CLASS}*$")
+                    rf"{_WS_CLASS}*\z")
 
 
 def _col(c: Column | str) -> Column:
@@ -43,7 +42,7 @@ def split_literal(c: Column | str, sep: str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks, carriage returns)."""
-    return F.regexp_replace(_col(c), rf"^{_WS_CLASS}+|{_WS_CLASS}+$", "")
+    return F.regexp_replace(_col(c), rf"^{_WS_CLASS}+|{_WS_CLASS}+\z", "")
 
 
 def strip_ws_left(c: Column | str) -> Column:

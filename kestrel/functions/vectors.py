@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The storage layout of an ML vector: 0 = sparse (size, indices, values), 1 = dense (values).
-_VECTOR_STRUCT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def vector_struct(vec: Column | str) -> Column:
-    """The vector's stored fields ``(type, size, indices, values)`` as a struct column."""
+    """The vector's stored fields ``(type, size, indices, values)`` as a struct column.
+
+    ``type`` is 0 for a sparse vector and 1 for a dense one, which has only ``values``.
+    """
     c = F.col(vec) if isinstance(vec, str) else vec
-    return F.from_json(F.to_json(F.struct(c.alias("v"))), _VECTOR_STRUCT)["v"]
+    return F.unwrap_udt(c)
 
 
 def vector_entries(vec: Column | str) -> Column:

@@ -9,8 +9,6 @@ For squared loss the mean gradient is ``G w - b`` with ``G = mean(x~ x~^T)`` and
 ``b = mean(x~ y)``.  Both come from one aggregate over the data (see
 :mod:`kestrel.ml.gram`); the steps then touch only a (d + 1) x (d + 1) matrix, which gives
 the same iterates as aggregating the gradient on every step at a fraction of the cost.
-Above ``gramLimit`` features the input is checkpointed and every step aggregates the
-gradient directly instead.
 """
 
 from __future__ import annotations
@@ -33,13 +31,9 @@ from kestrel.ml.gram import mean_outer_product
 
 
 class _DescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasStepSize):
-    gramLimit = Param(Params._dummy(), "gramLimit",
-                      "largest feature count solved through the Gram matrix",
-                      typeConverter=TypeConverters.toInt)
-
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(maxIter=10000, stepSize=0.1, gramLimit=64)
+        self._setDefault(maxIter=10000, stepSize=0.1)
 
     def _check_schema(self, schema: T.StructType) -> None:
         col = self.getFeaturesCol()
@@ -60,14 +54,14 @@ class GradientDescentRegression(Estimator, _DescentParams, DefaultParamsReadable
     @keyword_only
     def __init__(self, *, featuresCol: str = "features", labelCol: str = "label",
                  predictionCol: str = "prediction", maxIter: int = 10000,
-                 stepSize: float = 0.1, gramLimit: int = 64) -> None:
+                 stepSize: float = 0.1) -> None:
         super().__init__()
         self._set(**self._input_kwargs)
 
     @keyword_only
     def setParams(self, *, featuresCol: str = "features", labelCol: str = "label",
                   predictionCol: str = "prediction", maxIter: int = 10000,
-                  stepSize: float = 0.1, gramLimit: int = 64) -> "GradientDescentRegression":
+                  stepSize: float = 0.1) -> "GradientDescentRegression":
         return self._set(**self._input_kwargs)
 
     def setMaxIter(self, value: int) -> "GradientDescentRegression":
@@ -83,10 +77,7 @@ class GradientDescentRegression(Estimator, _DescentParams, DefaultParamsReadable
         data = dataset.select(arr.alias("x"), label.alias("y"))
         width = data.select(F.max(F.size("x"))).first()[0] or 0
         steps, eta = self.getMaxIter(), self.getStepSize()
-        if width <= self.getOrDefault(self.gramLimit):
-            w = _descend_gram(data, width, steps, eta)
-        else:
-            w = _descend_direct(data, width, steps, eta)
+        w = _descend(data, width, steps, eta)
         model = GradientDescentRegressionModel(
             weights=[float(v) for v in w[:-1]], bias=float(w[-1]))
         return self._copyValues(model)
@@ -97,7 +88,7 @@ def _check_finite(w: np.ndarray, step: int) -> None:
         raise ArithmeticError(f"gradient descent diverged: non-finite weights after step {step}")
 
 
-def _descend_gram(data: DataFrame, width: int, steps: int, eta: float) -> np.ndarray:
+def _descend(data: DataFrame, width: int, steps: int, eta: float) -> np.ndarray:
     cols = [F.col("x")[i] for i in range(width)] + [F.lit(1.0), F.col("y")]
     n, m = mean_outer_product(data, cols)
     if n == 0:
@@ -112,19 +103,6 @@ def _descend_gram(data: DataFrame, width: int, steps: int, eta: float) -> np.nda
     return w
 
 
-def _descend_direct(data: DataFrame, width: int, steps: int, eta: float) -> np.ndarray:
-    data = data.checkpoint(eager=True)
-    w = np.zeros(width + 1)
-    for step in range(1, steps + 1):
-        pred = sum((F.col("x")[i] * float(w[i]) for i in range(width)), F.lit(float(w[-1])))
-        resid = pred - F.col("y")
-        grad = data.agg(*[F.avg(F.col("x")[i] * resid) for i in range(width)],
-                        F.avg(resid)).first()
-        w = w - eta * np.array([float(v) for v in grad])
-        _check_finite(w, step)
-    return w
-
-
 class GradientDescentRegressionModel(Model, _DescentParams, MLReadable, MLWritable):
     """Fitted linear model: appends ``w . features + bias`` as a double column."""
 

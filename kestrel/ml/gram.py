@@ -1,36 +1,51 @@
 """Second-moment (Gram) aggregation: the one data pass that linear least squares needs.
 
-For columns ``c_1..c_k`` one aggregate computes every ``mean(c_i * c_j)`` (i <= j) plus the
-row count, as plain column arithmetic inside whole-stage code.  The result is a k x k
+For columns ``c_1..c_k`` one pass computes every ``mean(c_i * c_j)`` plus the row count.  The result is a k x k
 matrix whose size depends on the number of columns, never on the number of rows, so it is
 safe to bring to the driver and solve there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per task: rows, and for each pair of columns the sum and count of their products."""
+    rows, sums, counts = 0, 0.0, 0
+    for batch in batches:
+        values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+        null = np.column_stack([c.is_null().to_numpy(zero_copy_only=False) for c in batch.columns])
+        present = (~null).astype(float)
+        values = np.where(null, 0.0, values)
+        rows, sums, counts = rows + len(values), sums + values.T @ values, counts + present.T @ present
+    if rows:
+        k = len(sums)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(k * k)), pa.array(np.full(k * k, rows)), pa.array(sums.ravel()),
+             pa.array(counts.ravel())], ["cell", "rows", "total", "products"])
+
+
 def mean_outer_product(df: DataFrame, cols: Sequence[Column]) -> tuple[int, np.ndarray]:
-    """Row count and the matrix ``mean(c c^T)`` over the rows of ``df``."""
+    """Row count and the matrix ``mean(c c^T)`` over the rows of ``df``.
+
+    A product with a NULL does not count.  Each task sums its rows as matrices, whatever
+    the number of columns, and sends on k x k sums.
+    """
     k = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.avg(cols[i] * cols[j]).alias(f"m_{i}_{j}"))
-    row = df.agg(*aggs).first()
-    n = int(row["n"])
-    m = np.zeros((k, k))
-    if n == 0:
-        return 0, m
-    for i in range(k):
-        for j in range(i, k):
-            m[i, j] = m[j, i] = float(row[f"m_{i}_{j}"])
-    return n, m
+    parts = df.select(*[c.cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).mapInArrow(
+        _partial_sums, "cell long, rows long, total double, products double")
+    cells = (parts.groupBy("cell").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"),
+                                       F.sum("products").alias("products")).orderBy("cell").toPandas())
+    if not len(cells):
+        return 0, np.zeros((k, k))
+    means = cells["total"] / cells["products"].where(cells["products"] > 0)
+    return int(cells["rows"][0]), means.to_numpy(float).reshape(k, k)
 
 
 def least_squares(df: DataFrame, features: Sequence[Column], label: Column,

@@ -9,15 +9,19 @@ the bucket count, weighted by ``ln((N + 1) / (df + 1))``.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer, Word2Vec
+from pyspark.ml.feature import (IDF, HashingTF, StopWordsRemover, Tokenizer, VarianceThresholdSelector,
+                                Word2Vec)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.sources.schemas import COMMENT_LABELS
-
 TEXT = "comment_text"
 
+#: Partitions that word vectors are trained over unless the caller sets another number.  Spark
+#: trains several in parallel on shared weights, which is faster but differs from run to run.
+TRAINING_PARTITIONS = 1
+#: Driver memory that the word-vector matrices may take.
+VOCABULARY_BYTES = 1 << 30
+
 
 def clean_comments(df: DataFrame) -> DataFrame:
     """Lower-cased text; rows with a NULL in any column dropped (the classification input)."""
@@ -46,23 +50,48 @@ def tfidf_stages(num_features: int, input_col: str = "filtered",
             IDF(inputCol="tf", outputCol=output_col, minDocFreq=0)]
 
 
-def tfidf_pipeline(num_features: int, input_col: str = "filtered",
-                   output_col: str = "features") -> Pipeline:
-    return Pipeline(stages=tfidf_stages(num_features, input_col, output_col))
+def used_bucket_stages(num_features: int) -> list:
+    """The TF-IDF stages, followed by one that keeps only buckets whose value varies.
+
+    The others can't tell documents apart and get no weight in a classifier, but would be
+    carried through every step of its fit.
+    """
+    return [*tfidf_stages(num_features, output_col="tfidf"),
+            VarianceThresholdSelector(featuresCol="tfidf", outputCol="features", varianceThreshold=0.0)]
 
 
 def word2vec(vector_size: int = 100, window_size: int = 5, min_count: int = 5,
-             seed: int = 42, num_partitions: int = 1, input_col: str = "filtered",
+             seed: int = 42, num_partitions: int = TRAINING_PARTITIONS, input_col: str = "filtered",
              output_col: str = "features") -> Word2Vec:
     """Skip-gram word vectors averaged per document (divided by all tokens), one pass.
 
-    ``min_count`` bounds the vocabulary, which Spark holds as a vocabulary x
-    ``vector_size`` matrix on the driver; raise ``num_partitions`` for large corpora.
+    ``min_count`` bounds the vocabulary (see :func:`check_vocabulary`); raise ``num_partitions`` for large corpora.
     """
     return Word2Vec(vectorSize=vector_size, windowSize=window_size, minCount=min_count,
                     maxIter=1, seed=seed, numPartitions=num_partitions,
                     inputCol=input_col, outputCol=output_col)
 
 
-def label_columns() -> list[str]:
-    return list(COMMENT_LABELS)
+def in_training_order(docs: DataFrame, num_partitions: int, key: str = "id",
+                      input_col: str = "filtered") -> DataFrame:
+    """``docs`` dealt into partitions and sorted by key and tokens.
+
+    Word vectors depend on the order of the text; this makes it the same for any file layout
+    and any number of cores.
+    """
+    return docs.repartition(num_partitions, key, input_col).sortWithinPartitions(key, input_col)
+
+
+def check_vocabulary(docs: DataFrame, vector_size: int, min_count: int = 5,
+                     budget_bytes: int = VOCABULARY_BYTES, input_col: str = "filtered") -> int:
+    """Number of words with a vector; an error if their matrix exceeds ``budget_bytes``.
+
+    Spark keeps two vocabulary x ``vector_size`` matrices of 4-byte numbers on its driver.
+    """
+    words = (docs.select(F.explode(input_col).alias("word")).groupBy("word").count()
+             .filter(F.col("count") >= min_count).count())
+    needed = 2 * 4 * words * vector_size
+    if needed > budget_bytes:
+        raise ValueError(f"{words} words with vectors of {vector_size} need {needed} bytes of driver memory; "
+                         f"the budget is {budget_bytes}. Raise min_count or the budget.")
+    return words

@@ -185,8 +185,9 @@ def comment_word2vec_vectors(spark: SparkSession, table_dir: str, vector_size: i
                              window_size: int = 5, seed: int = 42) -> DataFrame:
     """Skip-gram vectors trained on the complete comments, averaged per comment."""
     docs = complete_tokens(spark, table_dir)
-    parts = max(1, docs.rdd.getNumPartitions())
-    model = text.word2vec(vector_size, window_size, seed=seed, num_partitions=parts).fit(docs)
+    text.check_vocabulary(docs, vector_size)
+    model = text.word2vec(vector_size, window_size, seed=seed).fit(
+        text.in_training_order(docs, text.TRAINING_PARTITIONS))
     return model.transform(docs).select("id", vector_to_array("features").alias("vector"))
 
 

@@ -124,8 +124,7 @@ def listing_price_outliers(spark: SparkSession, table_dir: str, low: float = 0.0
 
     The band comes from per-room-type quantile summaries merged map-side (rank error at
     most the group's count / ``accuracy``), so a room type holding most lines is never
-    sorted in one task.  The band table has one row per room type; it is broadcast only
-    when a count shows it is small.  One row per flagged line: line_id, room_type, price and
+    sorted in one task.  One row per flagged line: line_id, room_type, price and
     the band ``p_low``, ``p_high``.
     """
     df = listing_lines(spark, table_dir).select("line_id", "value")
@@ -135,8 +134,6 @@ def listing_price_outliers(spark: SparkSession, table_dir: str, low: float = 0.0
     q = F.percentile_approx("price", [low, high], accuracy)
     bands = (p.where(F.col("price").isNotNull()).groupBy("room_type").agg(q.alias("_q"))
               .select("room_type", F.col("_q")[0].alias("p_low"), F.col("_q")[1].alias("p_high")))
-    if bands.count() <= 100_000:
-        bands = F.broadcast(bands)
     flagged = p.join(bands, "room_type").where(
         (F.col("price") < F.col("p_low")) | (F.col("price") > F.col("p_high")))
     return flagged.select("line_id", "room_type", "price", "p_low", "p_high")

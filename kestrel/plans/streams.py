@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.session import new_work_dir
+from kestrel.sources.tables import table_path
 from kestrel.streaming import running
 
 
 def _run(spark: SparkSession, table_dir: str, table: str, job: str) -> DataFrame:
     base = new_work_dir(spark, f"stream-{job}")
-    args = (spark, job, table_dir, f"{base}/checkpoint", f"{base}/sink", f"{table}.parquet")
+    args = (spark, job, f"{table_path(table_dir, table)}*", f"{base}/checkpoint", f"{base}/sink")
     running.run_job(*args)
     return running.run_job(*args)
 

@@ -22,7 +22,9 @@ def read_table(spark: SparkSession, table_dir: str, name: str,
 
 def save_named_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as the named table ``name``, replacing any previous load, and scan it back."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    # With its path named, a table that an earlier session left there is replaced as well.
+    path = f"{df.sparkSession.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

@@ -1,7 +1,7 @@
 """Running aggregates over tables read as file streams, surviving stops and restarts.
 
-Each job reads Parquet files from a folder as they arrive (``maxFilesPerTrigger`` files
-per micro-batch), keeps its aggregate in Spark's state store under ``checkpoint_dir``, and
+Each job reads Parquet files from a folder as they arrive (all that are new, or as many per
+micro-batch as the caller allows), keeps its aggregate in Spark's state store under ``checkpoint_dir``, and
 after every micro-batch writes the groups that changed, tagged with the batch id, into its
 own ``batch_id=N`` folder of ``sink_dir``.  Rewriting a batch's folder makes a replayed
 batch idempotent, and the checkpoint makes a restarted job continue where it stopped, so
@@ -25,12 +25,13 @@ BATCH = "batch_id"
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                file_glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of ``source_dir`` matching ``file_glob``, as a stream."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", file_glob)
-            .parquet(source_dir))
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files in ``source_dir``, as a stream; the path may hold a glob pattern, which then
+    matches files as well as folders of files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def run_until_caught_up(aggregated: DataFrame, checkpoint_dir: str, sink_dir: str,
@@ -95,11 +96,11 @@ JOBS: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame], list[str]]
 
 
 def run_job(spark: SparkSession, job: str, source_dir: str, checkpoint_dir: str, sink_dir: str,
-            file_glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+            max_files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) one running job over the files available now; returns its current
     result."""
     schema, aggregate, keys = JOBS[job]
-    stream = file_stream(spark, source_dir, schema, file_glob, max_files_per_trigger)
+    stream = file_stream(spark, source_dir, schema, max_files_per_trigger)
     run_until_caught_up(aggregate(stream), checkpoint_dir, sink_dir)
     return latest(spark, sink_dir, keys)
 

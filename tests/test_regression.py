@@ -115,11 +115,18 @@ def test_one_step_small_case(spark):
     assert np.allclose(model.coefficients, [0.5]) and math.isclose(model.intercept, 0.3)
 
 
-def test_gram_and_direct_descent_agree(spark):
-    fast = GradientDescentRegression(maxIter=25, stepSize=0.1).fit(_toy(spark))
-    slow = GradientDescentRegression(maxIter=25, stepSize=0.1, gramLimit=0).fit(_toy(spark))
-    assert np.allclose(fast.coefficients, slow.coefficients, rtol=1e-12)
-    assert math.isclose(fast.intercept, slow.intercept, rel_tol=1e-12)
+@pytest.mark.parametrize("width", [1, 3, 100])
+def test_descent_follows_the_gradient_of_every_step(spark, width):
+    rng = np.random.default_rng(width)
+    x, y = rng.random((40, width)), rng.random(40)
+    rows = spark.createDataFrame([(row.tolist(), float(v)) for row, v in zip(x, y)], "x array<double>, label double")
+    model = GradientDescentRegression(maxIter=25, stepSize=0.01).fit(
+        rows.select(array_to_vector("x").alias("features"), "label"))
+    full, w = np.column_stack([x, np.ones(40)]), np.zeros(width + 1)
+    for _ in range(25):
+        w -= 0.01 * full.T @ (full @ w - y) / 40
+    assert np.allclose(model.coefficients, w[:-1], rtol=1e-10)
+    assert math.isclose(model.intercept, w[-1], rel_tol=1e-10)
 
 
 def test_descent_fails_on_divergence(spark):
