@@ -24,6 +24,9 @@ TARGET_ROWS = 50_000
 #: A document is worth drawing unless the model of all texts explains it better by so much,
 #: in natural logarithm.
 TOLERANCE = 8.0
+#: A bucket counts for nothing unless the models differ by so many standard errors: words that
+#: only a few documents have would else speak against each good text that is not yet known.
+CHANCE_ERRORS = 5.0
 
 #: The kind of each byte: digit, capital, small letter or part of a non-ASCII one; any other
 #: character is a kind of its own.
@@ -78,7 +81,10 @@ def log_ratios(rows: DataFrame, good_ids: DataFrame) -> np.ndarray:
     chance = np.maximum(counts["all"].to_numpy(float), 1)
     chance /= chance.sum()
     good = counts["good"].to_numpy(float) + BUCKETS * chance
-    return np.log(good / good.sum()) - np.log(chance)
+    ratios = np.log(good / good.sum()) - np.log(chance)
+    expected = counts["good"].sum() * chance
+    by_chance = np.abs(counts["good"] - expected) < CHANCE_ERRORS * np.sqrt(expected + 1)
+    return np.where(by_chance, 0.0, ratios)
 
 
 def _gumbel(id_col: Column, seed: int) -> Column:
