@@ -27,7 +27,9 @@ WORD_END = "</w>"
 #: Texts are read in pieces of about so many characters, cut before a space.
 _PIECE = 1 << 16
 #: Each Python worker remembers the ids of so many words, none of them longer than this.
-_REMEMBERED, _REMEMBERED_LENGTH = 400_000, 64
+_REMEMBERED, _REMEMBERED_LENGTH = 100_000, 64
+#: Texts whose ids are held at once.
+_ROWS = 128
 
 
 def byte_symbols() -> list[str]:
@@ -220,7 +222,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = coder(shared.value)
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, len(b), _ROWS)):
             ids, texts = [], []
             for text in batch.column("text"):
                 parts = list(encoder.encode(text.as_py() or ""))

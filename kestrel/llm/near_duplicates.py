@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 #: in sixteen thousand.
 BANDS, BAND_PERMUTATIONS = 32, 3
 #: Sets and shingles that a block of a cluster holds on average; two blocks meet in a task.
-BLOCK_SETS, BLOCK_SHINGLES = 1000, 500_000
+BLOCK_SETS, BLOCK_SHINGLES = 500, 500_000
 #: Shingles compared at once.
 _COLUMNS = 2048
 
