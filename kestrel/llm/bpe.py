@@ -27,7 +27,9 @@ WORD_END = "</w>"
 #: Texts are read in pieces of about so many characters, cut before a space.
 _PIECE = 1 << 16
 #: Each Python worker remembers the ids of so many words, none of them longer than this.
-_REMEMBERED, _REMEMBERED_LENGTH = 100_000, 64
+_REMEMBERED, _REMEMBERED_LENGTH = 200_000, 64
+#: Up to so many symbols, searching a list for the next merge beats keeping a heap.
+_SHORT = 64
 #: Texts whose ids are held at once.
 _ROWS = 128
 
@@ -77,10 +79,11 @@ class Encoder(dict):
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m)
                   for m in spec["model"]["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self.made = [left + right for left, right in merges]
         self.lookahead = sufficient_lookahead(merges)
         self.packed = {token: np.uint32(i).astype("<u4").tobytes()
                        for token, i in spec["model"]["vocab"].items()}
-        self.symbols = byte_symbols()
+        self.symbols = dict(enumerate(byte_symbols()))
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.packed |= {token: np.uint32(i).astype("<u4").tobytes() for token, i in added.items()}
@@ -88,6 +91,25 @@ class Encoder(dict):
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Apply the merges, first in the list first, to a sequence of symbols."""
+        return self._merged_short(symbols) if len(symbols) <= _SHORT else self._merged_long(symbols)
+
+    def _merged_short(self, symbols: list[str]) -> list[str]:
+        """Search all pairs for the next merge, which is the quickest for few of them."""
+        rank, none = self.ranks.get, len(self.ranks)
+        parts = list(symbols)
+        due = [rank(pair, none) for pair in zip(parts, parts[1:])]
+        while due and (first := min(due)) < none:
+            i = due.index(first)
+            parts[i] = self.made[first]
+            del parts[i + 1], due[i]
+            if i < len(due):
+                due[i] = rank((parts[i], parts[i + 1]), none)
+            if i:
+                due[i - 1] = rank((parts[i - 1], parts[i]), none)
+        return parts
+
+    def _merged_long(self, symbols: list[str]) -> list[str]:
+        """Keep the pairs in a heap, so that the time hardly grows faster than their number."""
         parts, after, before = list(symbols), [*range(1, len(symbols) + 1)], [*range(-1, len(symbols) - 1)]
         ranks, end = self.ranks, len(parts)
         due = [(ranks[pair], i) for i, pair in enumerate(zip(parts, parts[1:])) if pair in ranks]
@@ -123,19 +145,20 @@ class Encoder(dict):
                 del window[:done]
         yield from self.merged(window)
 
-    def _word_symbols(self, word: str) -> Iterator[str]:
+    def _word_symbols(self, word: str) -> list[str]:
         data = word.encode("utf-8", "surrogatepass")
-        for byte in data[:-1]:
-            yield self.symbols[byte]
-        yield self.symbols[data[-1]] + WORD_END
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = b"".join(self.packed[token] for word in self.words.findall(chunk)
-                       for token in self.tokens(self._word_symbols(word)))
-        if len(chunk) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[chunk] = ids
+        symbols = list(data.decode("latin-1").translate(self.symbols))
+        symbols[-1] += WORD_END
+        return symbols
+
+    def __missing__(self, word: str) -> bytes:
+        symbols = self._word_symbols(word)
+        if len(word) > _REMEMBERED_LENGTH:
+            return b"".join(map(self.packed.__getitem__, self.tokens(symbols)))
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        # A word this short fits the window, so its tokens need no stream.
+        ids = self[word] = b"".join(map(self.packed.__getitem__, self.merged(symbols)))
         return ids
 
     def encode(self, text: str) -> Iterator[bytes]:
@@ -150,7 +173,7 @@ class Encoder(dict):
                 end = len(part) if end < 0 else end
                 # Capital sigma has two lower-case forms; the one inside words is meant.
                 piece = unicodedata.normalize("NFC", part[start:end]).replace("Σ", "σ").lower()
-                yield b"".join(map(self.__getitem__, piece.split(" ")))
+                yield b"".join(map(self.__getitem__, self.words.findall(piece)))
                 start = end
 
 
