@@ -6,7 +6,7 @@ The package is organised by layer:
 * ``kestrel.functions``  -- column expressions (literal splitting, quote-aware CSV fields,
   tolerant number parsing) that stay inside the JVM.
 * ``kestrel.operators``  -- DataFrame-to-DataFrame building blocks (mergeable moments,
-  top-per-group, rank-sum AUC, duplicate reports, heavy-hitter sketches).
+  top-per-group, rank-sum AUC, duplicate reports, similar sets).
 * ``kestrel.ml``         -- ``pyspark.ml`` stages and fitting routines (closed-form least
   squares, gradient-descent regression, text features, per-label tuning).
 * ``kestrel.streaming``  -- Structured Streaming jobs with checkpointed running state.

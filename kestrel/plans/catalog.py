@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.strings import split_literal
 from kestrel.operators import ranking
-from kestrel.operators.sketches import heavy_hitters
 from kestrel.sources.schemas import ARTISTS_SCHEMA
 from kestrel.sources.tables import read_table, save_named_table
 
@@ -81,19 +80,16 @@ def artists_table_load(spark: SparkSession, table_dir: str, name: str = "artists
     return save_named_table(artists(spark, table_dir), name)
 
 
-def deduplicate(df: DataFrame) -> tuple[DataFrame, int]:
-    """Drop exact repeated rows; returns the distinct rows and how many rows were removed."""
-    distinct = df.dropDuplicates()
-    stats = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-               .agg(F.sum(F.col("n") - 1).alias("removed")).first())
-    return distinct, int(stats["removed"] or 0)
-
-
 def artists_deduplicated(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The catalogue with exact repeated rows removed: one row per catalogue id."""
-    distinct, removed = deduplicate(artists(spark, table_dir))
-    log.info("artists_deduplicated: removed %d repeated rows", removed)
-    return distinct
+    """The catalogue with exact repeated rows removed: one row per catalogue id.
+
+    Rows with the same id are copies of each other, so the id alone tells them apart, and how
+    many were removed is counted from that one column.
+    """
+    df = artists(spark, table_dir)
+    rows, ids = df.agg(F.count("*"), F.countDistinct("mbid")).first()
+    log.info("artists_deduplicated: removed %d repeated rows", rows - ids)
+    return df.dropDuplicates(["mbid"])
 
 
 def tag_frequencies(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -178,14 +174,15 @@ def approx_distinct_tags(spark: SparkSession, table_dir: str, rsd: float = 0.01)
 
 
 def approx_top_tags(spark: SparkSession, table_dir: str, k: int = 10,
-                    counters: int = 4096) -> DataFrame:
-    """Estimated ``k`` most frequent tags from a mergeable bounded-memory sketch.
+                    counters: int = 10_000) -> DataFrame:
+    """Estimated ``k`` most frequent tags from one pass with bounded memory.
 
-    Each task keeps at most ``counters`` tag counters (Misra-Gries); the per-task summaries
-    are merged, so every estimate undercounts by at most N / (counters + 1).
+    Each task counts at most ``counters`` tags at a time.  The counts are exact as long as
+    there are fewer distinct tags than that.
     """
-    occ = ranking.tag_occurrences(artists(spark, table_dir), TAGS).select("tag")
-    return heavy_hitters(occ, "tag", k, counters).withColumnRenamed("estimate", "est_cnt")
+    occ = ranking.tag_occurrences(artists(spark, table_dir), TAGS)
+    top = occ.agg(F.expr(f"approx_top_k(tag, {int(k)}, {int(counters)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("tag"), F.col("count").alias("est_cnt"))
 
 
 def lastfm_tag_frequencies(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -11,13 +11,13 @@ import logging
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.vectors import vector_entries
 from kestrel.ml import text
 from kestrel.operators.auc import rank_sum_auc
-from kestrel.operators.ranking import numbered_top_k
+from kestrel.operators.ranking import numbered_top_k, top_per_group
 from kestrel.session import new_work_dir
 from kestrel.sources.csv_io import read_typed_csv, write_quoted_csv
 from kestrel.sources.schemas import COMMENT_LABELS, COMMENTS_SCHEMA
@@ -215,6 +215,42 @@ def comment_length_auc(spark: SparkSession, table_dir: str) -> DataFrame:
     return rank_sum_auc(rows, "score", "value", by=["label"])
 
 
+def label_signature_terms(spark: SparkSession, table_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` words that most set the comments of each label apart from all others.
+
+    Words are ranked by the log-likelihood ratio of holding the word and having the label,
+    among those that a larger share of the label's comments holds.  A label without positives
+    or without negatives has no such words.
+    """
+    docs = complete_tokens(spark, table_dir)
+    counts = lambda suffix: [F.count_if(F.col(c) == v).alias(f"{c}_{v}{suffix}") for c in COMMENT_LABELS for v in (1, 0)]
+    words = F.filter(F.array_distinct("filtered"), lambda t: t != "")
+    held = docs.select(F.explode(words).alias("term"), *COMMENT_LABELS).groupBy("term").agg(*counts(""))
+    per_label = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("label"), F.col(f"{c}_1").alias("n_with"), F.col(f"{c}_0").alias("n_without"),
+                 F.col(f"{c}_1_all").alias("with_all"), F.col(f"{c}_0_all").alias("without_all"))
+        for c in COMMENT_LABELS])).alias("x")
+    # The totals are a single row.
+    table = held.crossJoin(F.broadcast(docs.agg(*counts("_all")))).select("term", per_label).select("term", "x.*")
+
+    n, holding = F.col("with_all") + F.col("without_all"), F.col("n_with") + F.col("n_without")
+
+    def cell(observed, row, column):
+        return F.when(observed > 0, observed * F.log(observed * n / (row * column))).otherwise(0.0)
+
+    ratio = 2 * (cell(F.col("n_with"), holding, F.col("with_all"))
+                 + cell(F.col("n_without"), holding, F.col("without_all"))
+                 + cell(F.col("with_all") - F.col("n_with"), n - holding, F.col("with_all"))
+                 + cell(F.col("without_all") - F.col("n_without"), n - holding, F.col("without_all")))
+    typical = (table.filter((F.col("with_all") > 0) & (F.col("without_all") > 0))
+               .filter(F.col("n_with") * F.col("without_all") > F.col("n_without") * F.col("with_all"))
+               .select("label", "term", "n_with", "n_without", ratio.alias("score")))
+    order = [F.col("score").desc(), F.col("term")]
+    return top_per_group(typical, ["label"], order, k).select(
+        "label", F.row_number().over(Window.partitionBy("label").orderBy(*order)).alias("rank"),
+        "term", "n_with", "n_without", "score")
+
+
 _LABELS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS label, {c} AS value FROM comments" for c in COMMENT_LABELS)
 _COMPLETE_SQL = " AND ".join(f"{c} IS NOT NULL" for c in ["id", TEXT] + COMMENT_LABELS)

@@ -45,7 +45,7 @@ def test_approx_distinct_within_five_percent(spark, odd_dir):
 
 
 def test_approx_top_tags_error_bounds(spark, odd_dir):
-    got = catalog.approx_top_tags(spark, odd_dir, counters=64).collect()
+    got = catalog.approx_top_tags(spark, odd_dir, counters=1000).collect()
     _, counts = duck(odd_dir, catalog.TAG_FREQUENCIES_SQL)
     exact = dict(counts)
     n = sum(exact.values())
@@ -53,9 +53,9 @@ def test_approx_top_tags_error_bounds(spark, odd_dir):
     listed = {r["tag"]: r["est_cnt"] for r in got}
     assert len(listed) == 10
     for tag, est in listed.items():
-        assert abs(est - exact[tag]) <= n / 65 + 1e-9
+        assert abs(est - exact[tag]) <= n / 500
     for tag, c in exact.items():
-        if c > tenth + 2 * n / 65:
+        if c > tenth + 2 * n / 500:
             assert tag in listed
 
 
@@ -105,3 +105,8 @@ def test_numbering_spans_many_partitions(spark):
     expected = sorted(((r.v, r.id) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert [r.pos for r in got] == list(range(1, 5001))
     assert [(r.v, r.id) for r in got] == expected
+
+
+def test_approx_top_tags_of_an_empty_catalogue(spark, tmp_path):
+    spark.createDataFrame([], catalog.ARTISTS_SCHEMA).write.parquet(str(tmp_path / "artists.parquet"))
+    assert catalog.approx_top_tags(spark, str(tmp_path)).collect() == []

@@ -143,3 +143,25 @@ def test_toxic_logistic_is_near_optimal(spark, sf_dir):
     assert abs(grad_b) < 1e-4
     assert np.max(np.abs(grad_w[s > 0])) < 1e-4
     assert np.all(w[s == 0] == 0)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_signature_terms_against_a_plain_count(spark, sf_dir, odd_dir, which):
+    table_dir = sf_dir if which == "sf" else odd_dir
+    docs = comments.complete_tokens(spark, table_dir).select("filtered", *comments.COMMENT_LABELS).collect()
+    got = comments.label_signature_terms(spark, table_dir).collect()
+    for label in comments.COMMENT_LABELS:
+        held = {value: Counter(t for d in docs if d[label] == value for t in set(d.filtered) - {""}) for value in (0, 1)}
+        size = {value: sum(d[label] == value for d in docs) for value in (0, 1)}
+        ranked = []
+        for term, n1 in held[1].items():
+            n0 = held[0][term]
+            if not size[0] or n1 / size[1] <= n0 / size[0]:
+                continue
+            cells = [(n1, n1 + n0, 1), (n0, n1 + n0, 0), (size[1] - n1, len(docs) - n1 - n0, 1),
+                     (size[0] - n0, len(docs) - n1 - n0, 0)]
+            score = 2 * sum(o * math.log(o * len(docs) / (row * size[v])) for o, row, v in cells if o)
+            ranked.append((-round(score, 9), term, n1, n0))
+        rows = sorted((r for r in got if r.label == label), key=lambda r: r["rank"])
+        assert [(r["rank"], -round(r.score, 9), r.term, r.n_with, r.n_without) for r in rows] == [
+            (i + 1, *x) for i, x in enumerate(sorted(ranked)[:20])]
