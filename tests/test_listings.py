@@ -133,11 +133,14 @@ def _records_by_scan(rows):
     return sorted(out)
 
 
-def test_rejoined_records_match_sequential_scan(spark, odd_dir, monkeypatch):
-    from kestrel.operators import ordered
-    monkeypatch.setattr(ordered, "BROADCAST_ROWS", 0)
-    df = listings.listing_lines(spark, odd_dir).repartition(5)
-    got = sorted(tuple(r) for r in listings.rejoin_records(df).collect())
+@pytest.mark.parametrize("broadcast_bytes", ["10485760", "-1"])
+def test_rejoined_records_match_sequential_scan(spark, odd_dir, broadcast_bytes):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        df = listings.listing_lines(spark, odd_dir).repartition(5)
+        got = sorted(tuple(r) for r in listings.rejoin_records(df).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     rows = [(r.file_name, r.line_no, r.value) for r in df.collect()]
     assert got == _records_by_scan(rows)
 
