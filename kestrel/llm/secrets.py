@@ -26,8 +26,9 @@ FALSE_DISCOVERY_RATE = 0.01
 _LIMIT = 3.9
 #: Written text: chance that two of its characters are the same, and that three are; chance
 #: that a character is of another class (digit, capital, small letter) than the one before;
-#: correlation of neighbours when digits, capitals and small letters are put in this order.
-_SAME, _SAME_THREE, _CHANGE, _CORRELATION = 0.065, 0.0055, 0.15, 0.5
+#: correlation of neighbours when digits, capitals and small letters are put in this order;
+#: chance that of two neighbouring letters just one is a vowel.
+_SAME, _SAME_THREE, _CHANGE, _CORRELATION, _VOWEL_CHANGE = 0.065, 0.0055, 0.15, 0.5, 0.6
 
 _DIGITS, _CAPITALS, _SMALL = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SYMBOLS = _DIGITS + _CAPITALS + _SMALL + "+/-_"
@@ -67,16 +68,25 @@ def named_spans(text: Column) -> Column:
 def randomness(key: Column) -> Column:
     """The test battery for one string: ``stratum``, and ``surprise`` for a string that may be random.
 
-    The encoding is inferred from the characters: hexadecimal, base 32 or base 64.  Three
-    figures are taken: how evenly its symbols are used (chi-squared), how often the class of
-    character changes (runs), and how neighbours correlate (serial correlation).  If any is
-    out of the question for a random string, ``surprise`` is 0.  Else it is minus the
-    decimal logarithm of a bound on the chance that written text deviates as far from its
-    own habits.  A stratum holds strings of one encoding and similar length.
+    The encoding is inferred from the characters: hexadecimal, base 32, or else all symbols of
+    the classes present (digits, capitals, small letters, and two more for ``+/`` or ``-_``).
+    Three figures are taken: how evenly its symbols are used (chi-squared), how often the class
+    of character changes (runs), and how neighbours correlate (serial correlation).  In letters
+    alone, changes between vowels and consonants are counted too; classes tell nothing about
+    letters of one case.  If any figure is out of the question for a random string,
+    ``surprise`` is 0.  Else it is minus the decimal logarithm of a bound on the chance that
+    written text deviates as far from its own habits.  A stratum holds strings of one encoding
+    and similar length.
     """
     n = F.length(key).cast("double")
-    one_case = key.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    size = F.when(one_case, 16.0).when(key.rlike("^[A-Z2-7]+$"), 32.0).otherwise(64.0)
+    has = lambda symbols: key.rlike(f"[{symbols}]").cast("double")
+    digits, capitals, small = has("0-9"), has("A-Z"), has("a-z")
+    alone, one_case = digits == 0, capitals + small == 1
+    one_class = alone & one_case
+    hexadecimal = key.rlike("^([0-9a-f]+|[0-9A-F]+)$") & ~alone
+    base_32 = key.rlike("^([A-Z2-7]+|[a-z2-7]+)$") & ~alone
+    plain_size = 10 * digits + 26 * (capitals + small)
+    size = F.when(hexadecimal, 16.0).when(base_32, 32.0).otherwise(plain_size + 2 * has("+/_-"))
     letters = F.filter(F.split(key, ""), lambda c: c != "")
     squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda total, c: total + F.pow(
         n - F.length(F.replace(key, c, F.lit(""))), F.lit(2.0)))
@@ -87,23 +97,33 @@ def randomness(key: Column) -> Column:
 
     plain = F.regexp_replace(key, "[^A-Za-z0-9]", "")
     m = F.greatest(F.length(plain) - 1, F.lit(1)).cast("double")
-    classes = F.translate(plain, _DIGITS + _CAPITALS + _SMALL, "0" * 10 + "A" * 26 + "a" * 26)
-    changes = F.length(F.regexp_replace(classes, r"(.)\1*", "$1")) - 1.0
-    change = F.when(one_case, 2 * 10 * 6 / 256).when(size == 32, 2 * 26 * 6 / 1024).otherwise(
-        1 - (10 ** 2 + 26 ** 2 * 2) / 62 ** 2)
-
-    values = F.transform(letters, lambda c: F.instr(F.lit(_SYMBOLS), c).cast("double"))
-    mean = F.aggregate(values, F.lit(0.0), lambda total, v: total + v) / n
-    around = F.transform(values, lambda v: v - mean)
-    products = F.zip_with(F.slice(around, 1, F.length(key) - 1), F.slice(around, 2, F.length(key) - 1),
-                          lambda a, b: a * b)
-    add = lambda xs: F.aggregate(xs, F.lit(0.0), lambda total, v: total + v)
-    serial = F.coalesce(F.try_divide(add(products), add(F.transform(around, lambda v: v * v))), F.lit(1.0))
-
-    random = ((even < _LIMIT) & (F.abs(changes - m * change) < _LIMIT * F.sqrt(m * change * (1 - change)))
+    runs = lambda classes: F.length(F.regexp_replace(classes, r"(.)\1*", "$1")) - 1.0
+    # Letters of one case never change class, nor are they expected to.
+    off = lambda count, chance: (count - m * chance) / F.sqrt(F.greatest(m * chance * (1 - chance), F.lit(1e-9)))
+    changes = runs(F.translate(plain, _DIGITS + _CAPITALS + _SMALL, "0" * 10 + "A" * 26 + "a" * 26))
+    change = F.when(hexadecimal, 2 * 10 * 6 / 256).when(base_32, 2 * 26 * 6 / 1024).otherwise(
+        1 - (10 ** 2 * digits + 26 ** 2 * (capitals + small)) / (plain_size * plain_size))
+    vowel_changes = runs(F.translate(F.lower(plain), _SMALL, "".join("a" if c in "aeiou" else "b" for c in _SMALL)))
+
+    # Sums over the symbols' numbers, and over products of neighbours, in one pass.
+    number = lambda c: F.instr(F.lit(_SYMBOLS), c).cast("double")
+    sums = lambda last, total, squared, products: F.struct(
+        last.alias("last"), total.alias("total"), squared.alias("squared"), products.alias("products"))
+    serial = F.aggregate(
+        F.transform(letters, number), sums(*[F.lit(0.0)] * 4),
+        lambda s, v: sums(v, s["total"] + v, s["squared"] + v * v, s["products"] + s["last"] * v),
+        lambda s: F.coalesce(F.try_divide(
+            s["products"] - s["total"] / n * (2 * s["total"] - number(F.substring(key, 1, 1)) - s["last"])
+            + (n - 1) * F.pow(s["total"] / n, F.lit(2.0)),
+            s["squared"] - s["total"] * s["total"] / n), F.lit(1.0)))
+
+    random = ((even < _LIMIT) & (F.abs(off(changes, change)) < _LIMIT)
+              & (~alone | (F.abs(off(vowel_changes, 2 * 5 * 21 / 26 ** 2)) < _LIMIT))
               & (F.abs(serial) * F.sqrt(n) < _LIMIT))
-    unlike_text = ((written - squares) / spread + (changes - m * _CHANGE) / F.sqrt(m * _CHANGE * (1 - _CHANGE))
-                   + (_CORRELATION - serial) * F.sqrt(n)) / 3 ** 0.5
+    by_class = F.when(one_class, 0.0).otherwise(off(changes, _CHANGE) + (_CORRELATION - serial) * F.sqrt(n))
+    by_vowels = F.when(alone, -off(vowel_changes, _VOWEL_CHANGE)).otherwise(0.0)
+    figures = F.when(one_class, 2.0).when(alone, 4.0).otherwise(3.0)
+    unlike_text = ((written - squares) / spread + by_class + by_vowels) / F.sqrt(figures)
     # exp(-z * z / 2) / 2 bounds the tail of the normal distribution beyond z.
     surprise = (F.pow(F.greatest(unlike_text, F.lit(0.0)), F.lit(2.0)) / 2 + 0.6931) / 2.302585
     return F.struct(
@@ -115,19 +135,20 @@ def _unnamed(text: Column, named: Column) -> Column:
     """Spans of strings to test that touch no named span, with their test results."""
     apart = F.filter(_matches(text, UNNAMED, 3), lambda x: ~F.exists(
         named, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    return F.transform(apart, lambda x: F.struct(
-        x.alias("span"), randomness(F.substring(text, x["start"] + 1, x["end"] - x["start"])).alias("test")))
+    keys = F.transform(apart, lambda x: F.struct(
+        x.alias("span"), F.substring(text, x["start"] + 1, x["end"] - x["start"]).alias("key")))
+    return F.transform(keys, lambda x: F.struct(x["span"].alias("span"), randomness(x["key"]).alias("test")))
 
 
 def discovery_limits(tested: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[int, float]:
     """For each stratum, the least ``surprise`` to report, by the Benjamini-Hochberg rule.
 
     ``tested`` has a row per string with ``stratum`` and ``surprise``.  Strings are counted by
-    tenths of ``surprise``, at most 4,000 for each of at most 300 strata, so what reaches the
+    tenths of ``surprise``, at most 1,000 for each of at most 1,000 strata, so what reaches the
     driver has a fixed bound.  Each stratum is held to ``rate`` by itself: long strings, which
     are easy to tell apart, don't make room for errors among short ones.
     """
-    tenths = F.least(F.floor(F.col("surprise") * 10), F.lit(4000))
+    tenths = F.least(F.floor(F.col("surprise") * 10), F.lit(1000))
     counts = tested.groupBy("stratum", tenths.alias("tenths")).count().collect()
     limits = {}
     for stratum in {row["stratum"] for row in counts}:

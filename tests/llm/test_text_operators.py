@@ -3,6 +3,7 @@
 import json
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -186,6 +187,25 @@ def test_secret_spans_by_form_and_by_randomness(spark):
     assert clean[2] == 'é [SECRET]" and [SECRET]' and clean[4] == "see [SECRET] there" and clean[0] is None
 
 
+def _random_key(symbols, n):
+    rng = random.Random(n)
+    return "".join(rng.choice(symbols) for _ in range(n))
+
+
+def _found_at_random(spark, texts):
+    found = secrets.find_secrets(documents(spark, texts)).select("row.text", F.explode("spans").alias("s"))
+    return {r["text"][r["s"]["start"]:r["s"]["end"]] for r in found.collect()}
+
+
+def test_random_keys_of_any_alphabet_are_secrets(spark):
+    # Random keys, made up for the test.
+    small, capitals, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    keys = [_random_key(symbols, n) for symbols, n in (
+        (small + digits, 65), (small + digits, 130), (capitals + digits, 131), (small + "234567", 66),
+        (capitals + "234567", 67), (small + capitals + digits, 2000))]
+    assert _found_at_random(spark, [f"see {key} there" for key in keys]) == set(keys)
+
+
 def test_quality_keeps_prose_and_drops_noise(spark):
     rng = random.Random(6)
     good = [prose(rng, rng.randint(20, 90)) for _ in range(300)]
