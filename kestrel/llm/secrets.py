@@ -15,8 +15,8 @@ ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
               r"([A-Za-z0-9+/_.=-]+)")
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_KEY = r"(?<![0-9a-f])[0-9a-f]{24,}"
-#: What the tests look at: 20 or more characters of an encoding, with letters and digits.
-UNNAMED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+#: What the tests look at: 20 or more characters of an encoding, with a letter among them.
+UNNAMED = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 

@@ -206,6 +206,15 @@ def test_random_keys_of_any_alphabet_are_secrets(spark):
     assert _found_at_random(spark, [f"see {key} there" for key in keys]) == set(keys)
 
 
+def test_random_letters_alone_are_secrets_but_words_are_not(spark):
+    # Random keys, made up for the test.
+    small, capitals = string.ascii_lowercase, string.ascii_uppercase
+    keys = [_random_key(small + capitals, 24), _random_key(small, 100), _random_key(capitals, 150)]
+    words = ["Donaudampfschifffahrtsgesellschaft", "getHttpResponseCodeForRequests", "and/or-some-title-in-a-path",
+             "internationalization", "thequickbrownfoxjumpsoverthelazydog" * 3, "z" * 50, "ABSOLUTELY_NO_WARRANTY_GIVEN"]
+    assert _found_at_random(spark, [f"see {x} there" for x in keys + words]) == set(keys)
+
+
 def test_quality_keeps_prose_and_drops_noise(spark):
     rng = random.Random(6)
     good = [prose(rng, rng.randint(20, 90)) for _ in range(300)]
