@@ -19,19 +19,45 @@ from kestrel.llm.store import saved
 from kestrel.sources.tables import read_table
 
 
+def _joined(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with ``rows``, which have an id and the hash of a text."""
+    return docs.join(rows, (docs["doc_id"] == rows["doc_id"])
+                     & (F.xxhash64(docs["text"]) == rows["text_hash"]), how)
+
+
 def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents but those judged not to be kept; rows without an id stay."""
-    return docs.join(saved(judged.filter(~F.col("kept")).select("doc_id"), "rejected"), "doc_id", "left_anti")
+    """The documents but those judged not to be kept; rows without an id stay.
+
+    A verdict holds for an id with its text, so other texts that bear the same id are not touched.
+    """
+    verdicts = judged.groupBy("doc_id", "text_hash").agg(F.max("kept").alias("kept"))
+    return _joined(docs, saved(verdicts.filter(~F.col("kept")).drop("kept"), "rejected"), "left_anti")
+
+
+def _once(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """``docs`` with one row for each id and text; only rows that are repeated are shuffled."""
+    repeated = saved(judged.filter("doc_id is not null").groupBy("doc_id", "text_hash").count()
+                     .filter("count > 1").drop("count"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    return _joined(docs, repeated, "left_anti").union(
+        _joined(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Keep the documents that resemble those labelled as good."""
-    return _without(docs, resample(docs, good_documents(spark, table_dir)))
+    return _without(docs, resample(docs, good_documents(spark, table_dir), hash_col="text_hash"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that is alike in 80% of its shingles."""
-    return _without(docs, near_duplicates(docs, similarity="0.8"))
+    """Keep the document with the smallest id of each group that is alike in 80% of its shingles.
+
+    Of rows that repeat both id and text, one is kept.
+    """
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    judged = saved(near_duplicates(docs.select(row.alias("row"), "text"), similarity="0.8", id_col="row")
+                   .select("row.*", "kept"), "verdicts")
+    return _once(_without(docs, judged), judged)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -125,27 +125,31 @@ def top_k(rows: DataFrame, k: int) -> DataFrame:
 
 
 def resample(docs: DataFrame, good_ids: DataFrame, size: int | None = None, seed: int = 1,
-             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+             id_col: str = "doc_id", text_col: str = "text", hash_col: str | None = None) -> DataFrame:
     """Draw the documents that most resemble those in ``good_ids`` (one column of ids).
 
     ``size`` is the number to draw; left out, it is the number of documents within
     ``TOLERANCE``.  Returns one row per row of ``docs``: the id, ``log_weight`` (double),
     ``key`` (with the noise) and ``kept`` (boolean).  A NULL or blank text has weight 1, that
     is a logarithm of 0.  Without good texts every weight is 1.  Rows that share an id get the
-    same noise.  Other columns are not read.
+    same noise; ``hash_col`` names a column to add, a 64-bit hash of the text that tells them
+    apart.  Other columns are not read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    hashes = [hash_col] if hash_col else []
     # Its size is fixed by the number of buckets.
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(rows, good_ids.toDF("id")))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights = [float(ratios.value[ngram_buckets(text)].sum()) for text in texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(weights, pa.float64())],
-                                             ["id", "log_weight"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), *map(batch.column, hashes), pa.array(weights, pa.float64())],
+                ["id", *hashes, "log_weight"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    weighed = saved(rows.mapInArrow(weigh, f"id {kind}, log_weight double")
+    schema = ", ".join([f"id {kind}", *[f"{c} long" for c in hashes], "log_weight double"])
+    weighed = saved(rows.withColumns({c: F.xxhash64("text") for c in hashes}).mapInArrow(weigh, schema)
                     .withColumn("key", F.col("log_weight") + _gumbel(F.col("id"), seed)), "weights")
     if size is None:
         size = weighed.filter(F.col("log_weight") >= -TOLERANCE).count()
