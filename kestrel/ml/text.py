@@ -60,16 +60,24 @@ def used_bucket_stages(num_features: int) -> list:
             VarianceThresholdSelector(featuresCol="tfidf", outputCol="features", varianceThreshold=0.0)]
 
 
+class OrderedWord2Vec(Word2Vec):
+    """Word vectors trained on the text in order of ``id``; the documents themselves stay spread."""
+
+    def _fit(self, dataset: DataFrame):
+        tokens = self.getInputCol()
+        return super()._fit(in_training_order(dataset.select("id", tokens), self.getNumPartitions(), input_col=tokens))
+
+
 def word2vec(vector_size: int = 100, window_size: int = 5, min_count: int = 5,
              seed: int = 42, num_partitions: int = TRAINING_PARTITIONS, input_col: str = "filtered",
-             output_col: str = "features") -> Word2Vec:
+             output_col: str = "features") -> OrderedWord2Vec:
     """Skip-gram word vectors averaged per document (divided by all tokens), one pass.
 
     ``min_count`` bounds the vocabulary (see :func:`check_vocabulary`); raise ``num_partitions`` for large corpora.
     """
-    return Word2Vec(vectorSize=vector_size, windowSize=window_size, minCount=min_count,
-                    maxIter=1, seed=seed, numPartitions=num_partitions,
-                    inputCol=input_col, outputCol=output_col)
+    return OrderedWord2Vec(vectorSize=vector_size, windowSize=window_size, minCount=min_count,
+                           maxIter=1, seed=seed, numPartitions=num_partitions,
+                           inputCol=input_col, outputCol=output_col)
 
 
 def in_training_order(docs: DataFrame, num_partitions: int, key: str = "id",
