@@ -1,8 +1,9 @@
 """Benchmark passages in training text, found by a broadcast hash set of word windows.
 
-Every run of ten words of a benchmark item is a window.  The distinct windows are broadcast with
-their hashes; each document's windows are hashed in place and probed, and a hit is confirmed on
-the words themselves.  Only confirmed hits are shuffled.
+Every run of ten words of a benchmark item is a window, and whatever ten words a document repeats
+hold five that start at a multiple of five.  So the hashes of all five-word parts of the windows are
+broadcast, and each document probes them with every fifth of its own.  Where one is known, the words
+around it are compared with the windows themselves.  Only such hits are shuffled.
 """
 
 from __future__ import annotations
@@ -44,24 +45,59 @@ def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "tex
             .groupBy("window").agg(F.array_sort(F.collect_set("item")).alias("items")))
 
 
-def _probed(texts: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFrame:
-    """A row per text with ``first`` 0, and one for each place where a window occurs."""
-    def hashes(size: int) -> Column:
-        last = F.size("words") - size + 1
-        each = F.transform(F.sequence(F.lit(1), last), lambda i: F.struct(
-            i.alias("first"), F.lit(size).alias("size"), F.xxhash64(F.slice("words", i, size)).alias("hash")))
-        return F.when(last > 0, each).otherwise(F.array().cast("array<struct<first:int,size:int,hash:bigint>>"))
+def _part_size(size: int) -> int:
+    """The most words of which a window of ``size`` holds a part that starts at a multiple of them."""
+    return (size + 1) // 2
 
-    text_itself = F.array(F.struct(F.lit(0).alias("first"), F.lit(0).alias("size"),
+
+def _part_hashes(windows: DataFrame, sizes: list[int]) -> DataFrame:
+    """The distinct hashes of all parts of the windows."""
+    def hashes(size: int) -> DataFrame:
+        part = _part_size(size)
+        starts = F.sequence(F.lit(1), F.lit(size - part + 1))
+        return windows.filter(F.size("window") == size).select(F.explode(F.transform(
+            starts, lambda i: F.xxhash64(F.lit(size), F.slice("window", i, part)))).alias("hash"))
+
+    return reduce(DataFrame.union, map(hashes, sizes)).distinct()
+
+
+def _candidates(texts: DataFrame, hashes: DataFrame, sizes: list[int]) -> DataFrame:
+    """A row per text with ``size`` 0, and one for each of its parts that a window may hold.
+
+    ``near`` has the words of all windows around the part, from word number ``start`` on.
+    """
+    def parts(size: int) -> Column:
+        part = _part_size(size)
+        starts = F.sequence(F.lit(1), F.size("words") - part + 1, F.lit(part))
+        each = F.transform(starts, lambda i: F.struct(
+            i.alias("at"), F.lit(size).alias("size"), F.lit(part).alias("part"),
+            F.xxhash64(F.lit(size), F.slice("words", i, part)).alias("hash")))
+        return F.when(F.size("words") >= part, each).otherwise(F.array().cast(each_type))
+
+    each_type = "array<struct<at:int,size:int,part:int,hash:bigint>>"
+    text_itself = F.array(F.struct(*[F.lit(0).alias(c) for c in ("at", "size", "part")],
                                    F.lit(None).cast("bigint").alias("hash")))
     # No list is empty; a plain explode would make Spark build the lists once more to check that.
-    places = (texts.withColumn("places", F.concat(text_itself, *map(hashes, sizes)))
+    places = (texts.withColumn("places", F.concat(text_itself, *map(parts, sizes)))
               .select("id", "text_hash", "words", F.explode_outer("places").alias("place"))
               .select("id", "text_hash", "words", "place.*"))
-    held = F.slice("words", F.greatest("first", F.lit(1)), F.col("size"))
-    return (places.join(F.broadcast(windows), "hash", "left").filter((F.col("first") == 0) | (held == F.col("window")))
-            .select("id", "text_hash", F.when(F.col("first") == 0, F.size("words")).alias("n_words"),
-                    "first", (F.col("first") + F.col("size") - 1).alias("last"), "items"))
+    start = F.greatest(F.col("at") + F.col("part") - F.col("size"), F.lit(1))
+    return (places.join(F.broadcast(hashes.withColumn("known", F.lit(True))), "hash", "left")
+            .filter((F.col("size") == 0) | F.col("known"))
+            .select("id", "text_hash", "size", F.when(F.col("size") == 0, F.size("words")).alias("n_words"),
+                    start.alias("start"),
+                    F.when(F.col("size") > 0, F.slice("words", start, F.col("at") + F.col("size") - start)).alias("near")))
+
+
+def _hits(candidates: DataFrame, windows: DataFrame) -> DataFrame:
+    """``first`` and last word of each place where a window occurs, with its ``items``."""
+    each = F.transform(F.sequence(F.lit(1), F.size("near") - F.col("size") + 1), lambda i: F.struct(
+        (F.col("start") + i - 1).alias("first"), F.slice("near", i, F.col("size")).alias("window")))
+    around = (candidates.filter((F.col("size") > 0) & (F.size("near") >= F.col("size")))
+              .withColumn("places", each).select("id", "text_hash", "size", F.explode_outer("places").alias("place"))
+              .select("id", "text_hash", "size", "place.*"))
+    return around.join(F.broadcast(windows), "window").select(
+        "id", "text_hash", "first", (F.col("first") + F.col("size") - 1).alias("last"), "items")
 
 
 def _merged(places: Column) -> Column:
@@ -90,19 +126,25 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                         words(F.col(text_col)).alias("words"))
-    windows = saved(item_windows(items, item_col, item_text_col)
-                    .withColumn("hash", F.xxhash64("window")), "windows")
+    windows = saved(item_windows(items, item_col, item_text_col), "windows")
     lengths = lambda texts: F.aggregate(texts, F.lit(0), lambda n, t: n + F.octet_length(t) + 16)
     size = windows.agg(F.sum(lengths("window") + lengths("items"))).first()[0] or 0
     sizes = sorted(row[0] for row in windows.select(F.size("window")).distinct().collect())
-    parts = size // BROADCAST_BYTES + 1
-    probed = [_probed(texts, windows.filter(F.pmod("hash", F.lit(parts)) == i), sizes) for i in range(parts)]
-    found = saved(reduce(DataFrame.union, [probed[0], *[more.filter("first > 0") for more in probed[1:]]]), "passages")
-    passages = (found.filter("first > 0").groupBy(F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash"))
+    blocks = size // BROADCAST_BYTES + 1
+    found, hits = [], []
+    for i in range(blocks if sizes else 0):
+        block = windows.filter(F.pmod(F.xxhash64("window"), F.lit(blocks)) == i)
+        found.append(saved(_candidates(texts, _part_hashes(block, sizes), sizes), "candidates"))
+        hits.append(_hits(found[-1], block))
+    if not sizes:
+        return texts.select(F.col("id").alias(id_col), "text_hash", F.size("words").alias("n_words"),
+                            F.array().cast("array<struct<first:int,last:int>>").alias("spans"),
+                            F.array().cast("array<string>").alias("items"))
+    passages = (reduce(DataFrame.union, hits).groupBy(F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash"))
                 .agg(_merged(F.collect_set(F.struct("first", "last"))).alias("spans"),
                      F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
     none = lambda column: F.array().cast(passages.schema[column].dataType)
-    return (found.filter("first = 0").select("id", "text_hash", "n_words")
+    return (found[0].filter("size = 0").select("id", "text_hash", "n_words")
             .join(passages, F.equal_null("id", "found_id") & (F.col("text_hash") == F.col("found_hash")), "left")
             .select(F.col("id").alias(id_col), "text_hash", "n_words",
                     *[F.coalesce(column, none(column)).alias(column) for column in ("spans", "items")]))
