@@ -17,7 +17,7 @@ from kestrel.llm.store import saved
 from kestrel.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Blocks per source are 2 ** BLOCK_BITS, output shards 2 ** SHARD_BITS.
+#: Blocks per source are 2 ** BLOCK_BITS, shards that they are dealt to 2 ** SHARD_BITS.
 BLOCK_BITS, SHARD_BITS = 8, 4
 _BLOCKS = 1 << BLOCK_BITS
 
@@ -136,20 +136,24 @@ def _draws(place: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, seed: int = 1, id_col: str = "doc_id", source_col: str = "source",
-                **plan) -> DataFrame:
+                partition_words: int = 16_000_000, **plan) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as it is drawn, in shuffled shards.
 
-    The options are those of :func:`mixing_plan`.  The columns are those of ``docs``, whatever
+    A shard of more than ``partition_words`` words is spread over several partitions at random.
+    The other options are those of :func:`mixing_plan`.  The columns are those of ``docs``, whatever
     their names.  A NULL source is a source of its own.  A NULL or blank text has no words and
     goes along with its block.  Rows that share an id are drawn together.
     """
     _, mix = mixing_plan(docs, seed=seed, id_col=id_col, source_col=source_col, **plan)
+    words = mix.agg(F.sum("target")).first()[0] or 0
+    parts = int(words / partition_words / (1 << SHARD_BITS)) + 1
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("of"),
                        _place(F.col(id_col), seed).alias("place"))
     return (rows.join(mix, rows["of"].eqNullSafe(mix["source"]))
             .select("row", "place", F.posexplode(_draws(F.col("place"))).alias("time", "shard"))
-            .repartition(1 << SHARD_BITS, "shard")
-            .sortWithinPartitions("shard", F.xxhash64("shard", "place", "time"))
+            .withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "place", "time"), F.lit(parts)))
+            .repartition(parts << SHARD_BITS, "shard", "part")
+            .sortWithinPartitions("shard", "part", F.xxhash64("shard", "place", "time"))
             .select("row.*"))
 
 

@@ -11,8 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.llm.store import saved
 from kestrel.llm.words import mix, span_hashes, spans, texts
@@ -124,36 +126,68 @@ def top_k(rows: DataFrame, k: int) -> DataFrame:
         rows.filter(edge).withColumn("kept", F.row_number().over(order) <= k - above)))
 
 
+def _log_weights(column: pa.Array, ratios: np.ndarray) -> np.ndarray:
+    return np.array([ratios[ngram_buckets(text)].sum() for text in texts(column)], float)
+
+
+def _judged(rows: DataFrame, ratios: Broadcast, size: int | None, seed: int) -> DataFrame:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights = pa.array(_log_weights(batch.column("text"), ratios.value))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), weights], ["id", "log_weight"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    weighed = saved(rows.mapInArrow(weigh, f"id {kind}, log_weight double")
+                    .withColumn("key", F.col("log_weight") + _gumbel(F.col("id"), seed)), "weights")
+    if size is None:
+        size = weighed.filter(F.col("log_weight") >= -TOLERANCE).count()
+    return top_k(weighed, size)
+
+
+def _ratios(rows: DataFrame, good_ids: DataFrame) -> Broadcast:
+    """The log ratios for every task; the number of buckets fixes their size."""
+    return rows.sparkSession.sparkContext.broadcast(log_ratios(rows, good_ids.toDF("id")))
+
+
 def resample(docs: DataFrame, good_ids: DataFrame, size: int | None = None, seed: int = 1,
-             id_col: str = "doc_id", text_col: str = "text", hash_col: str | None = None) -> DataFrame:
+             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Draw the documents that most resemble those in ``good_ids`` (one column of ids).
 
     ``size`` is the number to draw; left out, it is the number of documents within
     ``TOLERANCE``.  Returns one row per row of ``docs``: the id, ``log_weight`` (double),
     ``key`` (with the noise) and ``kept`` (boolean).  A NULL or blank text has weight 1, that
     is a logarithm of 0.  Without good texts every weight is 1.  Rows that share an id get the
-    same noise; ``hash_col`` names a column to add, a 64-bit hash of the text that tells them
-    apart.  Other columns are not read.
+    same noise.  Other columns are not read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    hashes = [hash_col] if hash_col else []
-    # Its size is fixed by the number of buckets.
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(rows, good_ids.toDF("id")))
+    return _judged(rows, _ratios(rows, good_ids), size, seed).withColumnRenamed("id", id_col)
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def drawn(docs: DataFrame, good_ids: DataFrame, size: int | None = None, seed: int = 1,
+          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`resample` keeps, and those that repeat one of them.
+
+    The lowest key that is kept says all about the others, so each row is weighed once more
+    where it lies and none is shuffled.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    ratios = _ratios(rows, good_ids)
+    kept = _judged(rows, ratios, size, seed).filter("kept")
+    lowest = kept.agg(F.min("key")).first()[0]
+    if lowest is None:
+        return docs.limit(0)
+    last = kept.filter(F.col("key") == lowest).agg(F.max("id")).first()[0]
+    text_at = docs.columns.index(text_col)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weights = [float(ratios.value[ngram_buckets(text)].sum()) for text in texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *map(batch.column, hashes), pa.array(weights, pa.float64())],
-                ["id", *hashes, "log_weight"])
+            keys = _log_weights(batch.column("row").field(text_at), ratios.value) + batch.column("noise").to_numpy()
+            at_edge = (keys == lowest) & batch.column("first").to_numpy(zero_copy_only=False)
+            yield batch.select(["row"]).filter(pa.array((keys > lowest) | at_edge))
 
-    kind = rows.schema["id"].dataType.simpleString()
-    schema = ", ".join([f"id {kind}", *[f"{c} long" for c in hashes], "log_weight double"])
-    weighed = saved(rows.withColumns({c: F.xxhash64("text") for c in hashes}).mapInArrow(weigh, schema)
-                    .withColumn("key", F.col("log_weight") + _gumbel(F.col("id"), seed)), "weights")
-    if size is None:
-        size = weighed.filter(F.col("log_weight") >= -TOLERANCE).count()
-    return top_k(weighed, size).withColumnRenamed("id", id_col)
+    first = F.col(id_col).isNull() | F.coalesce(F.col(id_col) <= last, F.lit(False))
+    return (docs.select(F.struct("*").alias("row"), _gumbel(F.col(id_col), seed).alias("noise"), first.alias("first"))
+            .mapInArrow(choose, T.StructType([T.StructField("row", docs.schema)])).select("row.*"))
 
 
 def good_documents(spark: SparkSession, table_dir: str) -> DataFrame:
