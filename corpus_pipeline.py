@@ -13,14 +13,23 @@ from pyspark.sql import functions as F
 from kestrel.llm.bpe import encode_and_decode, word_tokenizer_path
 from kestrel.llm.mixing import mix_sources
 from kestrel.llm.near_duplicates import near_duplicates
-from kestrel.llm.quality import good_documents, resample
+from kestrel.llm.quality import drawn, good_documents
 from kestrel.llm.secrets import find_secrets, redacted
 from kestrel.llm.store import saved
 from kestrel.sources.tables import read_table
 
 
+#: Verdicts that are sent to every task; with more of them, the texts are shuffled to theirs.
+BROADCAST_VERDICTS = 4_000_000
+
+
 def _joined(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     """``docs`` joined with ``rows``, which have an id and the hash of a text."""
+    if rows.count() <= BROADCAST_VERDICTS:
+        # One number for both takes half the memory of two.
+        key = lambda text_hash: F.xxhash64("doc_id", text_hash)
+        verdicts = rows.select(key(F.col("text_hash")).alias("verdict"))
+        return docs.join(F.broadcast(verdicts), key(F.xxhash64("text")) == verdicts["verdict"], how)
     return docs.join(rows, (docs["doc_id"] == rows["doc_id"])
                      & (F.xxhash64(docs["text"]) == rows["text_hash"]), how)
 
@@ -30,7 +39,7 @@ def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
 
     A verdict holds for an id with its text, so other texts that bear the same id are not touched.
     """
-    verdicts = judged.groupBy("doc_id", "text_hash").agg(F.max("kept").alias("kept"))
+    verdicts = judged.filter("doc_id is not null").groupBy("doc_id", "text_hash").agg(F.max("kept").alias("kept"))
     return _joined(docs, saved(verdicts.filter(~F.col("kept")).drop("kept"), "rejected"), "left_anti")
 
 
@@ -46,7 +55,7 @@ def _once(docs: DataFrame, judged: DataFrame) -> DataFrame:
 
 def select_quality(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Keep the documents that resemble those labelled as good."""
-    return _without(docs, resample(docs, good_documents(spark, table_dir), hash_col="text_hash"))
+    return drawn(docs, good_documents(spark, table_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
