@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from kestrel.llm.store import saved
 
 
-def _smallest_neighbour(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+#: A node's links are spread over at most so many groups.
+_SPREAD = 64
+
+
+def _with_lowest(links: DataFrame) -> DataFrame:
+    """``links`` with ``low``, the smallest node among ``a`` and all that it links to."""
+    links = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(_SPREAD)))
+    lowest = (links.groupBy("a", "part").agg(F.min("b").alias("low"))
+              .groupBy("a").agg(F.least(F.col("a"), F.min("low")).alias("low"), F.collect_list("part").alias("parts"))
+              .select("a", "low", F.explode("parts").alias("part")))
+    return links.join(lowest, ["a", "part"])
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -21,9 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns ``node``, ``root`` with the smallest node of the component as root; nodes that
     only link to themselves are absent.  Large-star and small-star steps alternate until
-    the links no longer change.  Each step takes a minimum per node, combined before the
-    shuffle, and hands it to the node's links by a join, so the links of a hub are never
-    gathered in one place.
+    the links no longer change.  Each step hands every node's smallest neighbour to its links.
+    The links of a hub are split into groups for that, and never gathered in one place.
     """
     links = saved(links.filter("a <> b")
                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -34,11 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if size == state or size[0] == 0:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = size
-        around = _both_ways(links)
-        large = (around.join(_smallest_neighbour(around), "a").filter("b > a")
+        large = (_with_lowest(_both_ways(links)).filter("b > a")
                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
-        low = _smallest_neighbour(large)
-        small = (large.join(low, "a").filter("b <> low")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .union(low.select("a", F.col("low").alias("b"))).distinct())
+        ends = F.array(F.struct(F.col("b").alias("a"), F.col("low").alias("b")),
+                       F.struct("a", F.col("low").alias("b")))
+        small = _with_lowest(large).select(F.inline(ends)).filter("a <> b").distinct()
         links = saved(small, "links")

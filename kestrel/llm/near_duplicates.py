@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
@@ -116,6 +116,9 @@ def _similar_in_block(similarity: Fraction):
             common += holds @ holds.T
         union = sizes[:, None] + sizes[None, :] - common
         alike = similarity.denominator * common.astype(np.float64) >= similarity.numerator * union
+        # The sets with the most links come first, so that they stand for their group.
+        order = np.lexsort((ids, -alike.sum(axis=1)))
+        ids, alike = ids[order], alike[np.ix_(order, order)]
         # Each set takes the lowest row number within reach, until nothing changes: one link
         # a set then says what all pairs would.
         root = np.arange(len(ids))
@@ -146,24 +149,76 @@ def _clusters(entries: DataFrame) -> DataFrame:
                  "clusters")
 
 
-def _links(clusters: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _blocks(sets: Column, shingles: Column) -> Column:
+    """How many blocks hold so many sets and shingles."""
+    return F.ceil(F.greatest(sets / F.lit(BLOCK_SETS), shingles / F.lit(BLOCK_SHINGLES)))
+
+
+def _compared(blocks: DataFrame, full: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links within each block (``cluster``, ``x``, ``y``) of sets."""
+    found = (blocks.join(full, "set_id").groupBy("cluster", "x", "y")
+             .applyInArrow(_similar_in_block(similarity), "a binary, b binary"))
+    return saved(found.filter("a <> b"), "links")
+
+
+def _links(clusters: DataFrame, sets: DataFrame, full: DataFrame, similarity: Fraction) -> DataFrame:
     """Links between similar sets; chains of them connect what chains of all pairs would.
 
-    All sets of a cluster are compared.  A large cluster is dealt into blocks, and each two
-    blocks meet in one task, which returns at most one link a set: neither a task's rows nor
-    the result grow with the square of a group of near copies.
+    The sets of a cluster are dealt into blocks, each compared in one task.  One set then
+    stands for each group found, and these are dealt and compared again, until they fit one
+    block or hardly any are alike.  That joins a group of near copies in work that grows
+    with its size.  What may still be linked across groups is compared at the end.
+    """
+    members = saved(clusters.join(sets.select("set_id", "n_shingles"), "set_id"), "members")
+    large, links, left, n_left = None, None, members, members.count()
+    while True:
+        sizes = saved(left.groupBy("cluster").agg(
+            _blocks(F.count("*"), F.sum("n_shingles")).alias("blocks")), "sizes")
+        dealt = (left.join(sizes, "cluster").withColumn("x", F.pmod(F.xxhash64("set_id"), "blocks"))
+                 .select("set_id", "cluster", "x", F.lit(0).alias("y")))
+        found = _compared(dealt, full, similarity)
+        links = found if links is None else links.union(found)
+        several = sizes.filter("blocks > 1")
+        large = several if large is None else large
+        left = saved(left.join(several, "cluster", "left_semi")
+                     .join(found.select(F.col("a").alias("set_id")), "set_id", "left_anti"), "left")
+        before, n_left = n_left, left.count()
+        if n_left == 0 or 2 * n_left > before:
+            break
+    if large.isEmpty():
+        return links
+    unfinished = sets.join(members.join(large, "cluster", "left_semi"), "set_id", "left_semi")
+    return links.union(_links_across(unfinished, full, links, similarity))
+
+
+def _links_across(sets: DataFrame, full: DataFrame, links: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links between sets that share a band key but that ``links`` do not connect yet.
+
+    In each cluster of such sets, those of its largest group are compared with the others,
+    never among themselves.
     """
-    members = saved(clusters.join(sets, "set_id"), "full-sets")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.greatest(
-        F.count("*") / F.lit(BLOCK_SETS),
-        F.sum(F.size("hashes")) / F.lit(BLOCK_SHINGLES))).alias("blocks"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-                      lambda k: (F.col("blocks") == 1) | (k != F.col("own")))
-    dealt = (members.join(blocks, "cluster")
-             .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-             .select("cluster", "set_id", "hashes", "own", F.explode(others).alias("other")))
-    return (dealt.groupBy("cluster", F.least("own", "other"), F.greatest("own", "other"))
-            .applyInArrow(_similar_in_block(similarity), "a binary, b binary"))
+    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    grouped = saved(sets.join(roots, "set_id", "left")
+                    .withColumn("root", F.coalesce("root", "set_id")), "grouped")
+    entries = grouped.select("set_id", "root", F.explode("bands").alias("key"))
+    mixed = entries.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    clusters = _clusters(entries.join(mixed, "key", "left_semi").select("set_id", "key"))
+    members = saved(clusters.join(grouped.select("set_id", "root", "n_shingles"), "set_id"), "members")
+    groups = members.groupBy("cluster", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+    sizes = (groups.groupBy("cluster")
+             .agg(F.max(F.struct("n", "s", "root")).alias("top"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+             .select("cluster", F.col("top.root").alias("top"), _blocks(F.col("top.n"), F.col("top.s")).alias("top_blocks"),
+                     _blocks(F.col("n") - F.col("top.n"), F.col("s") - F.col("top.s")).alias("blocks")))
+    # Blocks of the others are numbered from 0, those of the largest group follow.
+    in_top = F.col("root") == F.col("top")
+    number = F.when(in_top, F.col("blocks") + F.pmod(F.xxhash64("set_id"), "top_blocks")) \
+        .otherwise(F.pmod(F.xxhash64("set_id"), "blocks"))
+    last = F.when(in_top, F.col("blocks")).otherwise(F.col("blocks") + F.col("top_blocks")) - 1
+    met = F.filter(F.sequence(F.lit(0).cast("long"), last), lambda k: k != F.col("own"))
+    dealt = (members.join(sizes, "cluster").withColumn("own", number)
+             .select("set_id", "cluster", "own", F.explode(met).alias("other"))
+             .select("set_id", "cluster", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
+    return _compared(dealt, full, similarity)
 
 
 def near_duplicates(docs: DataFrame, similarity: str = "0.85", id_col: str = "doc_id",
@@ -184,12 +239,13 @@ def near_duplicates(docs: DataFrame, similarity: str = "0.85", id_col: str = "do
     sketches = saved(rows.mapInArrow(
         _sketch, f"id {id_type}, n_shingles long, set_id binary, bands array<bigint>"), "sketches")
     sets = saved(sketches.filter("set_id is not null").groupBy("set_id")
-                 .agg(F.min("id").alias("first_id"), F.min("bands").alias("bands")), "sets")
+                 .agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
+                      F.min("bands").alias("bands")), "sets")
     clusters = _clusters(sets.select("set_id", F.explode("bands").alias("key")))
     wanted = sets.join(clusters, "set_id", "left_semi").select(F.col("first_id").alias("id"))
-    full = (rows.join(wanted, "id", "left_semi").select("text")
-            .mapInArrow(_full_sets, "set_id binary, hashes array<bigint>"))
-    roots = connected_components(_links(clusters, full, Fraction(similarity)))
+    full = saved(rows.join(wanted, "id", "left_semi").select("text")
+                 .mapInArrow(_full_sets, "set_id binary, hashes array<bigint>"), "full-sets")
+    roots = connected_components(_links(clusters, sets, full, Fraction(similarity)))
 
     grouped = (sets.select("set_id", "first_id")
                .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -67,6 +67,22 @@ def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, block_sets):
         (n, root, i == root) for i, (n, root) in enumerate(zip(sizes, roots))]
 
 
+def test_each_near_copy_is_compared_a_fixed_number_of_times(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 20)
+    rng, compared, dealt = random.Random(9), near_duplicates._compared, []
+    base = prose(rng, 300).split()
+    copies = [" ".join([*base[:i], "changed", *base[i + 1:]]) for i in range(300)]
+
+    def counted(blocks, full, similarity):
+        dealt.append(blocks.count())
+        return compared(blocks, full, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counted)
+    found = near_duplicates.near_duplicates(documents(spark, copies)).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sum(dealt) < 2 * len(copies)
+
+
 def _small_tokenizer(rng, letters, merges):
     """A made-up tokenizer file: random merges over a few letters."""
     symbols = bpe.byte_symbols()
