@@ -7,45 +7,35 @@ safe to bring to the driver and solve there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per task: rows, and for each pair of columns the sum and count of their products."""
-    rows, sums, counts = 0, 0.0, 0
-    for batch in batches:
-        values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
-        null = np.column_stack([c.is_null().to_numpy(zero_copy_only=False) for c in batch.columns])
-        present = (~null).astype(float)
-        values = np.where(null, 0.0, values)
-        rows, sums, counts = rows + len(values), sums + values.T @ values, counts + present.T @ present
-    if rows:
-        k = len(sums)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(k * k)), pa.array(np.full(k * k, rows)), pa.array(sums.ravel()),
-             pa.array(counts.ravel())], ["cell", "rows", "total", "products"])
-
-
 def mean_outer_product(df: DataFrame, cols: Sequence[Column]) -> tuple[int, np.ndarray]:
     """Row count and the matrix ``mean(c c^T)`` over the rows of ``df``.
 
-    A product with a NULL does not count.  Each task sums its rows as matrices, whatever
-    the number of columns, and sends on k x k sums.
+    A product with a NULL does not count.  Each task sums its rows as matrices, inside the
+    JVM, and sends on sums whose size depends on the number of columns alone.
     """
     k = len(cols)
-    parts = df.select(*[c.cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).mapInArrow(
-        _partial_sums, "cell long, rows long, total double, products double")
-    cells = (parts.groupBy("cell").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"),
-                                       F.sum("products").alias("products")).orderBy("cell").toPandas())
-    if not len(cells):
-        return 0, np.zeros((k, k))
-    means = cells["total"] / cells["products"].where(cells["products"] > 0)
-    return int(cells["rows"][0]), means.to_numpy(float).reshape(k, k)
+    values = [c.cast("double") for c in cols]
+    # Next to the values (0 for NULL) stand marks of what is present, to count the products.
+    row = [F.coalesce(v, F.lit(0.0)) for v in values] + [v.isNotNull().cast("double") for v in values] + [F.lit(1.0)]
+    # A row of zeros adds nothing, and lets an empty table have sums as well.
+    zeros = df.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), len(row)).alias("row"))
+    vectors = df.select(F.array(*row).alias("row")).union(zeros).select(array_to_vector("row").alias("row"))
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "row"), numCols=len(row))
+    sums = matrix.computeGramianMatrix().toArray()
+    products = sums[k:2 * k, k:2 * k]
+    means = np.divide(sums[:k, :k], products, out=np.full((k, k), np.nan), where=products > 0)
+    n = int(sums[-1, -1])
+    return n, means if n else np.zeros((k, k))
 
 
 def least_squares(df: DataFrame, features: Sequence[Column], label: Column,
