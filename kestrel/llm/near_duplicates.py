@@ -187,7 +187,7 @@ def _links(clusters: DataFrame, sets: DataFrame, full: DataFrame, similarity: Fr
             break
     if large.isEmpty():
         return links
-    unfinished = sets.join(members.join(large, "cluster", "left_semi"), "set_id", "left_semi")
+    unfinished = members.join(large, "cluster", "left_semi").join(sets.select("set_id", "bands"), "set_id")
     return links.union(_links_across(unfinished, full, links, similarity))
 
 
@@ -202,8 +202,7 @@ def _links_across(sets: DataFrame, full: DataFrame, links: DataFrame, similarity
                     .withColumn("root", F.coalesce("root", "set_id")), "grouped")
     entries = grouped.select("set_id", "root", F.explode("bands").alias("key"))
     mixed = entries.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    clusters = _clusters(entries.join(mixed, "key", "left_semi").select("set_id", "key"))
-    members = saved(clusters.join(grouped.select("set_id", "root", "n_shingles"), "set_id"), "members")
+    members = saved(grouped.drop("bands").join(entries.join(mixed, "key", "left_semi"), "set_id", "left_semi"), "members")
     groups = members.groupBy("cluster", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
     sizes = (groups.groupBy("cluster")
              .agg(F.max(F.struct("n", "s", "root")).alias("top"), F.sum("n").alias("n"), F.sum("s").alias("s"))
