@@ -9,6 +9,10 @@ For squared loss the mean gradient is ``G w - b`` with ``G = mean(x~ x~^T)`` and
 ``b = mean(x~ y)``.  Both come from one aggregate over the data (see
 :mod:`kestrel.ml.gram`); the steps then touch only a (d + 1) x (d + 1) matrix, which gives
 the same iterates as aggregating the gradient on every step at a fraction of the cost.
+
+That matrix grows with the square of the number of features.  For wide or sparse vectors set
+``gradient="steps"``: each step then sums the gradient over all tasks, in memory that grows with
+the number of features alone.  It takes one Spark job a step, so choose ``maxIter`` to suit.
 """
 
 from __future__ import annotations
@@ -28,12 +32,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.ml.gram import mean_outer_product
+from kestrel.ml.sparse import descend, fitted, vector_entries
 
 
 class _DescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasStepSize):
+    gradient = Param(Params._dummy(), "gradient", "'moments': from one matrix of feature products; "
+                     "'steps': summed over the data in each step, for wide or sparse vectors",
+                     typeConverter=TypeConverters.toString)
+
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(maxIter=10000, stepSize=0.1)
+        self._setDefault(maxIter=10000, stepSize=0.1, gradient="moments")
+
+    def getGradient(self) -> str:
+        return self.getOrDefault(self.gradient)
 
     def _check_schema(self, schema: T.StructType) -> None:
         col = self.getFeaturesCol()
@@ -54,14 +66,14 @@ class GradientDescentRegression(Estimator, _DescentParams, DefaultParamsReadable
     @keyword_only
     def __init__(self, *, featuresCol: str = "features", labelCol: str = "label",
                  predictionCol: str = "prediction", maxIter: int = 10000,
-                 stepSize: float = 0.1) -> None:
+                 stepSize: float = 0.1, gradient: str = "moments") -> None:
         super().__init__()
         self._set(**self._input_kwargs)
 
     @keyword_only
     def setParams(self, *, featuresCol: str = "features", labelCol: str = "label",
                   predictionCol: str = "prediction", maxIter: int = 10000,
-                  stepSize: float = 0.1) -> "GradientDescentRegression":
+                  stepSize: float = 0.1, gradient: str = "moments") -> "GradientDescentRegression":
         return self._set(**self._input_kwargs)
 
     def setMaxIter(self, value: int) -> "GradientDescentRegression":
@@ -72,12 +84,16 @@ class GradientDescentRegression(Estimator, _DescentParams, DefaultParamsReadable
 
     def _fit(self, dataset: DataFrame) -> "GradientDescentRegressionModel":
         self._check_schema(dataset.schema)
-        arr = vector_to_array(F.col(self.getFeaturesCol()))
-        label = F.col(self.getLabelCol()).cast("double")
-        data = dataset.select(arr.alias("x"), label.alias("y"))
-        width = data.select(F.max(F.size("x"))).first()[0] or 0
+        features, label = F.col(self.getFeaturesCol()), F.col(self.getLabelCol()).cast("double")
         steps, eta = self.getMaxIter(), self.getStepSize()
-        w = _descend(data, width, steps, eta)
+        if self.getGradient() == "steps":
+            w = _descend_wide(dataset.select(features.alias("x"), label.alias("y")), steps, eta)
+        elif self.getGradient() == "moments":
+            data = dataset.select(vector_to_array(features).alias("x"), label.alias("y"))
+            width = data.select(F.max(F.size("x"))).first()[0] or 0
+            w = _descend(data, width, steps, eta)
+        else:
+            raise ValueError(f"gradient must be 'moments' or 'steps', not {self.getGradient()!r}")
         model = GradientDescentRegressionModel(
             weights=[float(v) for v in w[:-1]], bias=float(w[-1]))
         return self._copyValues(model)
@@ -103,6 +119,16 @@ def _descend(data: DataFrame, width: int, steps: int, eta: float) -> np.ndarray:
     return w
 
 
+def _descend_wide(data: DataFrame, steps: int, eta: float) -> np.ndarray:
+    """The same descent without a matrix; rows that lack the vector or the label take no part."""
+    data = data.dropna()
+    parts = F.unwrap_udt("x")
+    width = data.select(F.max(F.coalesce(parts["size"], F.size(parts["values"])))).first()[0] or 0
+    indices, values = vector_entries(F.col("x"), width)
+    return descend(data.select(indices.alias("indices"), values.alias("values"), F.col("y").alias("label")),
+                   width + 1, steps, eta)
+
+
 class GradientDescentRegressionModel(Model, _DescentParams, MLReadable, MLWritable):
     """Fitted linear model: appends ``w . features + bias`` as a double column."""
 
@@ -127,6 +153,11 @@ class GradientDescentRegressionModel(Model, _DescentParams, MLReadable, MLWritab
 
     def predict_column(self, features):
         """``w . features + bias`` as a column expression (NULL for a NULL vector)."""
+        if self.getGradient() == "steps":  # an expression with a term per weight would be too long
+            weights = np.array([*self.coefficients, self.intercept])
+            indices, values = vector_entries(features, len(weights) - 1)
+            none = F.array().cast("array<int>"), F.array().cast("array<double>")
+            return F.when(features.isNotNull(), fitted(F.coalesce(indices, none[0]), F.coalesce(values, none[1]), weights))
         arr = vector_to_array(features)
         terms = [arr[i] * F.lit(w) for i, w in enumerate(self.coefficients)]
         return F.when(features.isNotNull(), sum(terms, F.lit(0.0)) + F.lit(self.intercept))

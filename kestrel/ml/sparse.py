@@ -104,6 +104,41 @@ def sparse_least_squares(rows: DataFrame, size: int, tolerance: float = 1e-13, m
     return weights * scale
 
 
+def vector_entries(vector: Column, width: int) -> tuple[Column, Column]:
+    """``indices`` and ``values`` of a vector column, with a constant 1 as feature number ``width``."""
+    parts = F.unwrap_udt(vector)
+    values = parts["values"]
+    # A dense vector has no indices of its own.
+    numbered = F.transform(values, lambda _, i: i)
+    return (F.array_append(F.coalesce(parts["indices"], numbered), F.lit(width)),
+            F.array_append(values, F.lit(1.0)))
+
+
+def descend(rows: DataFrame, size: int, steps: int, step_size: float) -> np.ndarray:
+    """Weights after ``steps`` steps from zero along the mean gradient of half the squared error.
+
+    ``rows`` is as for :func:`sparse_least_squares`.  Each step is one sum over all tasks, which
+    needs a few vectors of ``size`` numbers wherever it runs, and never a matrix of feature pairs.
+    """
+    checkpoint_root(rows.sparkSession)
+    rows = rows.select("indices", "values", F.col("label").cast("double").alias("label")).checkpoint()
+    n = rows.count()
+    if n == 0:
+        raise ValueError("no rows to fit")
+    weights = np.zeros(size)
+
+    def gradient(batch: pa.RecordBatch) -> np.ndarray:
+        row, feature, value = _flat(batch)
+        excess = np.bincount(row, value * weights[feature], len(batch)) - batch.column("label").to_numpy()
+        return np.bincount(feature, value * excess[row], size)[None, :]
+
+    for step in range(1, steps + 1):
+        weights = weights - step_size * _summed(rows, gradient, size, 1)[0] / n
+        if not np.isfinite(weights).all():
+            raise ArithmeticError(f"gradient descent diverged: non-finite weights after step {step}")
+    return weights
+
+
 def fitted(indices: Column, values: Column, weights: np.ndarray) -> Column:
     """The fitted value of each row."""
 
