@@ -25,6 +25,8 @@ LEAF_ROWS = 1000
 SAMPLE_ROWS, TEST_ROWS = 20_000, 400
 #: Share of the nearest neighbours within the sample that the visited leaves must hold.
 RECALL = 0.96
+#: Vectors that are compared with all leaves, or with the whole sample, at once.
+BLOCK_ROWS = 128
 
 
 class Forest:
@@ -65,26 +67,43 @@ class Forest:
         return np.concatenate(parts, axis=1)
 
     def leaves(self, units: np.ndarray) -> np.ndarray:
-        """Each vector's own leaf in every tree."""
-        far = self.distances(units).reshape(len(units), TREES, -1)
-        return far.argmin(axis=2) + (np.arange(TREES) << self.depth)
+        """Each vector's own leaf in every tree, found by going down the tree."""
+        found = np.empty((len(units), TREES), np.int64)
+        for rows in _blocks(len(units)):
+            for tree in range(TREES):
+                at = np.ones(len(units[rows]), np.int64)
+                for _ in range(self.depth):
+                    side = np.einsum("ij,ij->i", units[rows], self.planes[tree, at]) - self.offsets[tree, at]
+                    at = 2 * at + (side > 0)
+                found[rows, tree] = at + ((tree - 1) << self.depth)
+        return found
 
     def nearest_leaves(self, units: np.ndarray) -> np.ndarray:
         """The leaves that a priority queue shared by all trees would yield first."""
-        return np.argsort(self.distances(units), axis=1, kind="stable")[:, :self.visits]
+        found = np.empty((len(units), min(self.visits, TREES << self.depth)), np.int64)
+        for rows in _blocks(len(units)):
+            found[rows] = np.argsort(self.distances(units[rows]), axis=1, kind="stable")[:, :self.visits]
+        return found
 
     def _enough_visits(self, sample: np.ndarray, k: int, rng: np.random.Generator) -> int:
         """The number of leaves within which sample rows find enough of their neighbours."""
         if len(sample) < 2:
             return TREES << self.depth
         tests = rng.permutation(len(sample))[:TEST_ROWS]
-        cosines = sample[tests] @ sample.T
-        cosines[np.arange(len(tests)), tests] = -np.inf
-        near = np.argsort(-cosines, axis=1)[:, :min(k, len(sample) - 1)]
-        order = np.argsort(np.argsort(self.distances(sample[tests]), axis=1, kind="stable"), axis=1)
-        own = self.leaves(sample)
-        first = np.stack([order[i][own[near[i]]].min(axis=1) for i in range(len(tests))])
-        return int(np.quantile(first, RECALL, method="higher")) + 1
+        own, first = self.leaves(sample), []
+        for rows in _blocks(len(tests)):
+            part = tests[rows]
+            cosines = sample[part] @ sample.T
+            cosines[np.arange(len(part)), part] = -np.inf
+            near = np.argsort(-cosines, axis=1)[:, :min(k, len(sample) - 1)]
+            order = np.argsort(np.argsort(self.distances(sample[part]), axis=1, kind="stable"), axis=1)
+            first += [order[i][own[near[i]]].min(axis=1) for i in range(len(part))]
+        return int(np.quantile(np.stack(first), RECALL, method="higher")) + 1
+
+
+def _blocks(n: int) -> list[slice]:
+    """Slices of ``n`` rows, small enough to hold a number for every leaf beside each row."""
+    return [slice(first, first + BLOCK_ROWS) for first in range(0, n, BLOCK_ROWS)]
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -145,13 +164,13 @@ def nearest_neighbours(table: DataFrame, every: int = 50, k: int = 5, id_col: st
         def run(batches):
             for batch in batches:
                 if len(batch):
-                    at = leaves(forest.value, _units(matrix(batch["vector"])))
-                    yield batch.assign(leaf=list(at)).explode("leaf").astype({"leaf": "int64"})
+                    yield batch.assign(leaf=list(leaves(forest.value, _units(matrix(batch["vector"])))))
         return run
 
-    kind = "id long, vector array<double>, leaf long"
-    placed = rows.mapInPandas(place(Forest.leaves), kind)
-    visits = queries.mapInPandas(place(Forest.nearest_leaves), kind)
+    kind = "id long, vector array<double>, leaf array<long>"
+    # A query visits hundreds of leaves: its vector is repeated for them outside Python's memory.
+    placed, visits = (part.mapInPandas(place(leaves), kind).withColumn("leaf", F.explode("leaf"))
+                      for part, leaves in ((rows, Forest.leaves), (queries, Forest.nearest_leaves)))
     found = (placed.groupBy("leaf").cogroup(visits.groupBy("leaf"))
              .applyInPandas(_rank_leaf(k), "query_id long, vec_id long, score double"))
     return ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)

@@ -1,5 +1,7 @@
 """Vector searches against brute force, with odd vectors among the rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -52,3 +54,17 @@ def test_few_and_no_rows(table):
     for search in (max_score.highest_products, neighbours.nearest_neighbours):
         assert search(table.filter("vec_id in (50, 51, 52)")).count() == 2
         assert search(table.limit(0)).count() == 0
+
+
+def test_a_deep_forest_needs_little_memory():
+    units = np.random.default_rng(3).normal(size=(6000, 8))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    tracemalloc.start()
+    forest = neighbours.Forest(units, 10, 5)
+    leaves = forest.leaves(units)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20  # a number for every vector and leaf takes 393 MB
+    # Rows on a plane may round to either side of it, so distances tell more than leaf numbers.
+    own = np.take_along_axis(forest.distances(units[:500]), leaves[:500], axis=1)
+    assert own.max() < 1e-24
