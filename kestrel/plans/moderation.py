@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.ml import text, tuning
+from kestrel.ml.logistic import probabilities
 from kestrel.operators.ordered import prefix_aggregates
 from kestrel.plans.classification import NUM_FOLDS, PARALLELISM, TFIDF_CLASSIFIER, tfidf_features
 from kestrel.plans.comments import comments
@@ -32,27 +33,19 @@ def held_out_scores(docs: DataFrame, settings: dict = SETTINGS) -> DataFrame:
     were trained on the rows of the other folds that have all labels.
     """
     point = _grid_point(settings)
-    parts = []
-    with ThreadPoolExecutor(PARALLELISM) as pool:
-        def score(fold: int) -> DataFrame:
-            train = docs.filter(F.col("fold") != fold).na.drop(subset=COMMENT_LABELS)
-            features = Pipeline(stages=tfidf_features(dict(point.features))).fit(train)
-            frame, held_out = (tuning._reusable(features.transform(part).select("id", "features", *COMMENT_LABELS))
-                               for part in (train, docs.filter(F.col("fold") == fold)))
-            fits = {label: pool.submit(lambda y: tuning._classifier(dict(point.model), y, TFIDF_CLASSIFIER).fit(
-                frame.withColumn(y, F.col(y).cast("double"))), label) for label in COMMENT_LABELS}
-            scored = held_out
-            for label, fit in fits.items():
-                model = fit.result()
-                model.setProbabilityCol(f"_p_{label}").setRawPredictionCol("_raw").setPredictionCol("_class")
-                scored = model.transform(scored).drop("_raw", "_class")
-            return scored.select("id", F.explode(F.array(*[
-                F.struct(F.lit(label).alias("label"), F.col(label).alias("actual"),
-                         tuning._prob(f"_p_{label}").alias("probability"))
-                for label in COMMENT_LABELS])).alias("score")).select("id", "score.*")
-
-        for fold in range(NUM_FOLDS):
-            parts.append(score(fold))
+
+    def score(fold: int) -> DataFrame:
+        train = docs.filter(F.col("fold") != fold).na.drop(subset=COMMENT_LABELS)
+        features = Pipeline(stages=tfidf_features(dict(point.features))).fit(train)
+        coefficients = tuning.fit_classifiers(features.transform(train), COMMENT_LABELS,
+                                              [(label, dict(point.model)) for label in COMMENT_LABELS], TFIDF_CLASSIFIER)
+        held_out = features.transform(docs.filter(F.col("fold") == fold))
+        return held_out.withColumn("_p", probabilities(F.col("features"), coefficients)).select("id", F.explode(F.array(*[
+            F.struct(F.lit(label).alias("label"), F.col(label).alias("actual"), F.col("_p")[i].alias("probability"))
+            for i, label in enumerate(COMMENT_LABELS)])).alias("score")).select("id", "score.*")
+
+    with ThreadPoolExecutor(NUM_FOLDS) as pool:
+        parts = list(pool.map(score, range(NUM_FOLDS)))
     scores = parts[0]
     for part in parts[1:]:
         scores = scores.unionByName(part)
@@ -96,12 +89,18 @@ def _flag(spark: SparkSession, table_dir: str, settings: dict) -> tuple[DataFram
     best_thresholds(scores).write.parquet(f"{base}/thresholds")
     thresholds = spark.read.parquet(f"{base}/thresholds")
 
+    complete, point = docs.na.drop(subset=COMMENT_LABELS), _grid_point(settings)
+    features = Pipeline(stages=tfidf_features(dict(point.features))).fit(complete)
+    rows = tuning._reusable(features.transform(complete).select(
+        "features", *[F.col(label).cast("double").alias(f"_y_{label}") for label in COMMENT_LABELS]))
+
     def save(label: str) -> None:
-        complete = docs.na.drop(subset=COMMENT_LABELS)
-        tuning.refit(complete, label, _grid_point(settings), tfidf_features, TFIDF_CLASSIFIER).save(f"{base}/models/{label}")
+        model = tuning._classifier(dict(point.model), f"_y_{label}", TFIDF_CLASSIFIER).fit(rows)
+        PipelineModel(stages=[*features.stages, model]).save(f"{base}/models/{label}")
 
     with ThreadPoolExecutor(PARALLELISM) as pool:
         list(pool.map(save, COMMENT_LABELS))
+    rows.unpersist()
     docs.unpersist()
     flags = (scores.join(F.broadcast(thresholds), "label", "left")  # a row per label
              .select("id", "label", "actual", "probability", "threshold",
