@@ -1,15 +1,18 @@
 """The nearest rows on a sphere, found in cells of a grid that fit how dense each region is.
 
-The grid has levels; each splits the cells of the one above in four.  A row's own cell at the
-finest level where it holds enough rows bounds how far the nearest can be, and the cells around
-the row at the finest level that reaches so far hold them all.  Few rows look into coarse cells,
-as only those with few neighbours do, so the work grows with the rows and not with their square.
+The grid has levels; each splits the cells of the one above in four.  The rows before and after a
+row on a curve through the finest cells bound how far the nearest can be, and the cells around the
+row at the finest level that reaches so far hold them all.  Few rows look into coarse cells, as only
+those with few neighbours do, so the work grows with the rows and not with their square.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +54,70 @@ def _search_level(reach: Column) -> Column:
         F.least(_size(level), aside(level)) >= reach)))
 
 
+def _curve() -> Column:
+    """Place on a curve that runs through all finest cells of a cell before it enters the next."""
+    def spread(bits: Column) -> Column:
+        for shift, mask in [(16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                            (2, 0x3333333333333333), (1, 0x5555555555555555)]:
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    north, east = _cell(F.lit(LEVELS))
+    return F.shiftleft(spread(north), 1).bitwiseOR(spread(east))
+
+
+def _bounds(k: int, group: str):
+    """Adds ``reach``, an angle within which ``k`` rows lie: the nearest of those close by in the order given.
+
+    It is NULL where fewer rows of the group are close by.
+    """
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
+            old, n = len(rows) - len(batch), len(rows)
+            lat, lon = np.radians(rows["lat"].to_numpy()), np.radians(rows["lon"].to_numpy())
+            groups = rows[group].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+            here = np.arange(old, n)[:, None]
+            other = here + np.arange(-k, k + 1)
+            inside = (other >= 0) & (other < n)
+            other = np.clip(other, 0, n - 1)
+            inside &= groups[other] == groups[here]
+            chord = (np.sin((lat[other] - lat[here]) / 2) ** 2
+                     + np.cos(lat[here]) * np.cos(lat[other]) * np.sin((lon[other] - lon[here]) / 2) ** 2)
+            apart = np.where(inside, 2 * np.arcsin(np.sqrt(np.minimum(chord, 1))), np.inf)
+            order = np.argsort(apart, axis=1)
+            held = np.cumsum(np.take_along_axis(rows["_n"].to_numpy()[other] * inside, order, 1), axis=1)
+            last = np.take_along_axis(order, np.argmax(held >= k, axis=1)[:, None], 1)
+            reach = np.take_along_axis(apart, last, 1)[:, 0]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in (group, "lat", "lon", "_n")],
+                                              pa.array(reach, mask=held[:, -1] < k)], [group, "lat", "lon", "_n", "reach"])
+            before = rows.slice(max(n - k, 0)).to_batches()[0] if n else None
+
+    return bound
+
+
+def _reaches(places: DataFrame, k: int, group: str) -> DataFrame:
+    """``places`` with ``reach``, an angle within which at least ``k`` rows of the group lie, or all there are.
+
+    ``places`` has a row for each ``group``, ``lat`` and ``lon``, and the number of rows there, ``_n``.
+    """
+    place, cell = [group, "lat", "lon"], ["level", "_north", "_east"]
+    bounded = (places.withColumn("_curve", _curve()).repartitionByRange(group, "_curve")
+               .sortWithinPartitions(group, "_curve").drop("_curve")
+               .mapInArrow(_bounds(k, group), places.withColumn("reach", F.lit(None).cast("double")).schema).checkpoint())
+    # The others are few, unless groups are small: their finest cell that holds k rows bounds them.
+    levels = list(range(LEVELS + 1))
+    apart = _at_levels(bounded.filter("reach is null").select(*place), levels)
+    full = (_at_levels(places, levels).join(apart.select(group, *cell).distinct(), [group, *cell], "left_semi")
+            .groupBy(group, *cell).agg(F.sum("_n").alias("_n")).filter(F.col("_n") >= k).drop("_n"))
+    own = apart.join(full, [group, *cell], "left_semi").groupBy(*place).agg(F.max("level").alias("level"))
+    return (bounded.filter("reach is not null").select(*place, "reach")
+            .unionByName(bounded.filter("reach is null").select(*place).join(own, place, "left").fillna(0, ["level"])
+                         .select(*place, (math.sqrt(2) * _size(F.col("level"))).alias("reach"))))
+
+
 def nearest(rows: DataFrame, k: int, group: str, order: list[str], value: str) -> DataFrame:
     """For each place, its ``k`` nearest rows of the same ``group``, those at the place included.
 
@@ -64,12 +131,9 @@ def nearest(rows: DataFrame, k: int, group: str, order: list[str], value: str) -
     kept = (rows.select(*place, *order, value).withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= k)
             .groupBy(*place).agg(F.collect_list(F.struct(*order, value)).alias("_rows")).checkpoint())
     cell = ["level", "_north", "_east"]
-    placed = _at_levels(kept.select(*place, F.size("_rows").alias("_n")), list(range(LEVELS + 1)))
-    full = placed.groupBy(group, *cell).agg(F.sum("_n").alias("_n")).filter(F.col("_n") >= k).drop("_n")
-    own = placed.drop("_n").join(full, [group, *cell], "left_semi").groupBy(*place).agg(F.max("level").alias("level"))
-    # The own cell holds k rows; one metre more allows for rounded distances.
-    asked = (kept.select(*place).join(own, place, "left").fillna(0, ["level"])
-             .withColumn("reach", math.sqrt(2) * _size(F.col("level")) + 1 / EARTH_RADIUS_M)
+    # One metre more allows for rounded distances.
+    asked = (_reaches(kept.select(*place, F.size("_rows").cast("long").alias("_n")), k, group)
+             .withColumn("reach", F.col("reach") + 1 / EARTH_RADIUS_M)
              .withColumn("level", _search_level(F.col("reach"))))
     around = F.array_distinct(F.array(*[
         F.struct(*[c.alias(name) for c, name in zip(_cell(F.col("level"), north, east), cell[1:])])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.ml.gram import least_squares
 from kestrel.ml.sparse import sparse_least_squares
+from kestrel.operators import nearest_places
 from kestrel.plans import listing_prices
 from kestrel.plans.listings import listing_record_parse
 
@@ -50,6 +51,21 @@ def test_comparable_prices_match_all_pairs(listings):
     assert len(found) == len(rows)
 
 
+def test_search_reaches_little_farther_than_the_nearest(spark):
+    """Made-up places: all within reach of one are sorted, so they must be few, but enough."""
+    rng, k = np.random.default_rng(4), 11
+    data = [("many", float(lat), float(lon), 1 + i % 3) for i, (lat, lon) in enumerate(rng.uniform([52, 13], [53, 14], (2000, 2)))]
+    data += [("few", 52.0 + i, 13.0, 1) for i in range(5)]
+    places = spark.createDataFrame(data, "room_type string, lat double, lon double, _n long")
+    found = nearest_places._reaches(places, k, "room_type").toPandas()
+    assert len(found) == len(data) and (found["reach"][found["room_type"] == "few"] >= math.pi).all()
+    found = found[found["room_type"] == "many"].merge(places.toPandas())
+    lat, lon = np.radians(found["lat"].to_numpy()), np.radians(found["lon"].to_numpy())
+    chord = (np.sin((lat[:, None] - lat) / 2) ** 2 + np.cos(lat[:, None]) * np.cos(lat) * np.sin((lon[:, None] - lon) / 2) ** 2)
+    held = (2 * np.arcsin(np.sqrt(chord)) <= found["reach"].to_numpy()[:, None] + 1e-12) @ found["_n"].to_numpy()
+    assert held.min() >= k and held.mean() < 5 * k
+
+
 def test_price_model_leaves_no_residual_in_any_category(spark, odd_dir):
     priced = listing_prices.expected_prices(listing_record_parse(spark, odd_dir)).withColumn(
         "rest", F.col("price") - F.col("expected_price"))
